@@ -7,5 +7,6 @@ tolerance, same-day timestamps, case-insensitive text, null handling).
 """
 
 from tallyspark.options import CompareOptions
+from tallyspark.plans.compare import compare, misaligned_positions, one_sided_keys
 
-__all__ = ["CompareOptions"]
+__all__ = ["CompareOptions", "compare", "misaligned_positions", "one_sided_keys"]

@@ -48,12 +48,13 @@ class KeyAlignment:
         return [p for p in self.pairing.pairs if p.name not in self.keys]
 
 
-def _side_rows(df: DataFrame, side: int, keys: list[str], pairing: SchemaPairing) -> DataFrame:
+def _side_rows(df: DataFrame, side: int, keys: list[str], pairing: SchemaPairing,
+               extra: list[str]) -> DataFrame:
     typed = {}
     for p in pairing.pairs:
         src = p.left_type if side == LEFT else p.right_type
         typed[p.name] = cast_for_compare(F.col(p.name), src, p.compare_type).alias(p.name)
-    others = [typed[p.name] for p in pairing.pairs if p.name not in keys]
+    others = [typed[p.name] for p in pairing.pairs if p.name not in keys] + [F.col(e) for e in extra]
     return df.select(
         *[typed[k] for k in keys],
         F.lit(side).alias("_side"),
@@ -61,8 +62,9 @@ def _side_rows(df: DataFrame, side: int, keys: list[str], pairing: SchemaPairing
     )
 
 
-def _order_within_key(pairing: SchemaPairing, keys: list[str]) -> list[Column]:
-    return [F.col(f"_row.{p.name}").asc_nulls_first() for p in pairing.pairs if p.name not in keys]
+def _order_within_key(pairing: SchemaPairing, keys: list[str], order_fields: list[str] | None) -> list[Column]:
+    names = order_fields if order_fields else [p.name for p in pairing.pairs if p.name not in keys]
+    return [F.col(f"_row.{n}").asc_nulls_first() for n in names]
 
 
 def _pair_up(numbered: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,14 +108,21 @@ def _hot_pairs(rows: DataFrame, hot_keys: DataFrame, keys: list[str], order: lis
 
 def align_by_key(left: DataFrame, right: DataFrame, keys: list[str],
                  options: CompareOptions = DEFAULT_OPTIONS,
-                 pairing: SchemaPairing | None = None) -> KeyAlignment:
-    """Pair rows on ``keys`` (null equal to null), k-th copy with k-th copy."""
+                 pairing: SchemaPairing | None = None,
+                 order_fields: list[str] | None = None) -> KeyAlignment:
+    """Pair rows on ``keys`` (null equal to null), k-th copy with k-th copy.
+
+    Copies of a key are ranked by their other common columns, or by
+    ``order_fields`` (columns present on both inputs, carried along in the
+    row structs) when given.
+    """
     pairing = pairing or pair_by_name(left.schema, right.schema)
     missing = [k for k in keys if k not in pairing.names]
     if missing:
         raise ValueError(f"key columns not on both sides: {missing}")
-    both = _side_rows(left, LEFT, keys, pairing).unionByName(_side_rows(right, RIGHT, keys, pairing))
-    order = _order_within_key(pairing, keys)
+    extra = list(order_fields or [])
+    both = _side_rows(left, LEFT, keys, pairing, extra).unionByName(_side_rows(right, RIGHT, keys, pairing, extra))
+    order = _order_within_key(pairing, keys, order_fields)
 
     hot = (
         both.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -92,6 +92,30 @@ class Comparison:
                     "_c.column_name", "_c.left_value", "_c.right_value")
         )
 
+    def report_rows(self) -> DataFrame:
+        """Every finding in one table: ``kind`` CELL, LEFT_ONLY or RIGHT_ONLY, key, occurrence, cell values.
+
+        One-sided rows carry null column_name and values.  Built in a single
+        pass over the pairs, so the alignment is computed once.
+        """
+        l_in, r_in = F.col("_l").isNotNull(), F.col("_r").isNotNull()
+        null_cell = F.struct(F.lit(None).cast("string").alias("column_name"),
+                             F.lit(None).cast("string").alias("left_value"),
+                             F.lit(None).cast("string").alias("right_value"))
+        items = (
+            F.when(l_in & r_in, F.transform(self.cell_structs(), lambda c: F.struct(F.lit("CELL").alias("kind"), c.alias("c"))))
+            .when(l_in, F.array(F.struct(F.lit("LEFT_ONLY").alias("kind"), null_cell.alias("c"))))
+            .otherwise(F.array(F.struct(F.lit("RIGHT_ONLY").alias("kind"), null_cell.alias("c"))))
+        )
+        return (
+            self.paired.select(*self.keys, F.col("occurrence").cast("int").alias("occurrence"),
+                               F.explode(items).alias("_x"))
+            .select(F.col("_x.kind").alias("kind"), *self.keys, "occurrence",
+                    F.col("_x.c.column_name").alias("column_name"),
+                    F.col("_x.c.left_value").alias("left_value"),
+                    F.col("_x.c.right_value").alias("right_value"))
+        )
+
     # -- summary ----------------------------------------------------------
     def counts(self) -> DataFrame:
         """One row: left_rows, right_rows, left_only_rows, right_only_rows, mismatched_rows, mismatched_cells."""
