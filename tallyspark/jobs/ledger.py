@@ -462,3 +462,111 @@ def column_profile_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every common column on both sides."""
     left, right = read_ledgers(spark, tables_dir)
     return profile.column_profiles(left, right)
+
+
+# -- written reports --------------------------------------------------------
+
+def compare_ledger_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed cells and one-sided rows in one table, read back from the written reports."""
+    from tallyspark.plans.compare import write_comparison
+    from tallyspark.workspace import new_work_path
+
+    cmp = ledger_comparison(spark, tables_dir)
+    paths = write_comparison(cmp, new_work_path(spark, "ledger-compare"), DATASET)
+    none = F.lit(None).cast("string")
+    cells = spark.read.parquet(paths["mismatches"]).select(
+        F.lit("CELL").alias("kind"), *KEYS, "occurrence", "column_name", "left_value", "right_value")
+    lo = spark.read.parquet(paths["left_only"]).select(
+        F.lit("LEFT_ONLY").alias("kind"), *KEYS, "occurrence", none.alias("column_name"),
+        none.alias("left_value"), none.alias("right_value"))
+    ro = spark.read.parquet(paths["right_only"]).select(
+        F.lit("RIGHT_ONLY").alias("kind"), *KEYS, "occurrence", none.alias("column_name"),
+        none.alias("left_value"), none.alias("right_value"))
+    return cells.unionByName(lo).unionByName(ro)
+
+
+def compare_count_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal counts: differing cells of rows paired by sorted position; else one-sided keys; reports written."""
+    from tallyspark.plans import compat
+    from tallyspark.workspace import new_work_path
+
+    left, right = read_ledgers(spark, tables_dir)
+    compat.write_count_gated(left, right, KEYS, new_work_path(spark, "ledger-count-gated"), DATASET)
+    return compat.compare_count_gated(left, right, KEYS)
+
+
+def sink_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mismatch lines written as headerless text (only when there are any), read back."""
+    from tallyspark.sinks.reports import path_join, read_lines_back, write_lines_if_any
+    from tallyspark.workspace import new_work_path
+
+    path = path_join(new_work_path(spark, "ledger-sink"), DATASET)
+    write_lines_if_any(mismatch_lines(spark, tables_dir).select("line"), path)
+    return read_lines_back(spark, path)
+
+
+def sink_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both one-sided key reports written as pipe-joined lines (even when empty), read back."""
+    from tallyspark.plans.compat import LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT
+    from tallyspark.sinks.reports import key_lines, path_join, read_lines_back, write_lines
+    from tallyspark.workspace import new_work_path
+
+    left, right = read_ledgers(spark, tables_dir)
+    out = new_work_path(spark, "ledger-sink")
+    result = None
+    for report, a, b in ((LEFT_ONLY_REPORT, left, right), (RIGHT_ONLY_REPORT, right, left)):
+        path = path_join(out, f"{DATASET}_{report}")
+        write_lines(key_lines(keysets.keys_without_match(a, b, KEYS), KEYS), path)
+        back = read_lines_back(spark, path).select(F.lit(report).alias("direction"), "line")
+        result = back if result is None else result.unionByName(back)
+    return result
+
+
+# -- estimates and key discovery ---------------------------------------------
+
+def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact rows and estimated distinct keys per side."""
+    from tallyspark.operators import approx
+
+    left, right = read_ledgers(spark, tables_dir)
+    return approx.distinct_key_estimate(left, KEYS, "left").unionByName(
+        approx.distinct_key_estimate(right, KEYS, "right"))
+
+
+def approx_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct keys on either side and on both."""
+    from tallyspark.operators import approx
+
+    left, right = read_ledgers(spark, tables_dir)
+    return approx.key_overlap_estimate(left, right, KEYS)
+
+
+def approx_quantiles_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of qty, amount and fx_rate per side."""
+    from tallyspark.operators import approx
+
+    left, right = read_ledgers(spark, tables_dir)
+    cols, qs = ["qty", "amount", "fx_rate"], [0.01, 0.25, 0.5, 0.75, 0.99]
+    return approx.quantile_summary(left, cols, qs, "left").unionByName(
+        approx.quantile_summary(right, cols, qs, "right"))
+
+
+def sampled_mismatch_rate(spark: SparkSession, tables_dir: str, fraction: float = 0.01) -> DataFrame:
+    """Changed or unpaired left rows estimated from a 1% sample of left rows."""
+    from tallyspark.operators import approx
+
+    left, right = read_ledgers(spark, tables_dir)
+    return approx.sampled_change_estimate(left, right, KEYS, fraction)
+
+
+def discover_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal sets of up to three scalar columns that identify rows on both sides."""
+    from tallyspark.operators.candidate_keys import candidate_key_table, candidate_keys
+
+    left, right = read_ledgers(spark, tables_dir)
+    pairing = pair_by_name(left.schema, right.schema)
+    scalar = [p for p in pairing.pairs if not isinstance(p.compare_type, (T.ArrayType, T.StructType, T.MapType))]
+    names = [p.name for p in scalar]
+    lw = left.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
+    rw = right.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
+    return candidate_key_table(spark, candidate_keys(lw, rw, names))

@@ -44,3 +44,28 @@ def misaligned_positions(left: DataFrame, right: DataFrame, keys: list[str]) ->
         *[F.col(f"_l.{k}").alias(f"left_{k}") for k in keys],
         *[F.col(f"_r.{k}").alias(f"right_{k}") for k in keys],
     )
+
+
+def write_comparison(cmp: Comparison, out_root: str, dataset: str, mode: str = "errorifexists") -> dict[str, str]:
+    """Write the mismatch, left-only and right-only reports and the one-row summary of a comparison.
+
+    The paired rows are persisted once and every report is derived from
+    them.  Returns report name -> path.
+    """
+    from pyspark import StorageLevel
+
+    from tallyspark.operators.align import KeyAlignment
+    from tallyspark.sinks.reports import path_join, write_parquet
+
+    flagged = cmp.flagged().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = Comparison(KeyAlignment(flagged.drop("_changed"), cmp.keys, cmp.alignment.pairing), cmp.options)
+        paths = {name: path_join(out_root, f"{dataset}/{name}") for name in ("mismatches", "left_only", "right_only", "summary")}
+        occ = F.col("occurrence").cast("int").alias("occurrence")
+        write_parquet(kept.cells(), paths["mismatches"], mode)
+        write_parquet(kept.left_only().select(*cmp.keys, occ), paths["left_only"], mode)
+        write_parquet(kept.right_only().select(*cmp.keys, occ), paths["right_only"], mode)
+        write_parquet(kept.summary(dataset), paths["summary"], mode)
+    finally:
+        flagged.unpersist()
+    return paths
