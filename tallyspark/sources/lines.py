@@ -25,15 +25,20 @@ LINE_COLUMNS = ["root", "dataset", "file_name", "line_no", "line"]
 def _field_pattern(delimiter: Column) -> Column:
     quoted = [F.lit(r"\Q"), delimiter, F.lit(r"\E")]
     return F.concat(
-        F.lit("(?:^|"), *quoted, F.lit(r')("[^"]*(?:""[^"]*)*"(?='), *quoted,
+        *quoted, F.lit(r'("[^"]*(?:""[^"]*)*"(?='), *quoted,
         F.lit(r"|$)|[^"), *quoted, F.lit("]*)"),
     )
 
 
 def raw_fields(line: Column, delimiter: str | Column) -> Column:
-    """The fields of ``line`` as written, quotes included."""
+    """The fields of ``line`` as written, quotes included.
+
+    The line is prefixed with the delimiter so that every field match starts
+    with one and is never empty (an empty match would make the matcher skip
+    the next character).
+    """
     d = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
-    return F.regexp_extract_all(line, _field_pattern(d), F.lit(1))
+    return F.regexp_extract_all(F.concat(d, line), _field_pattern(d), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
