@@ -570,3 +570,11 @@ def discover_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     lw = left.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
     rw = right.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
     return candidate_key_table(spark, candidate_keys(lw, rw, names))
+
+
+def fuzzy_pair_unkeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows paired without trusting the key: equal rows first, then rows differing in one cell; differences listed."""
+    from tallyspark.operators.fuzzy import fuzzy_pairs
+
+    left, right = read_ledgers(spark, tables_dir)
+    return fuzzy_pairs(left, right, KEYS)

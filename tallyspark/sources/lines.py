@@ -72,7 +72,7 @@ def read_lines(spark: SparkSession, root_path: str, root: str) -> DataFrame:
     a single file must therefore fit in one task's memory, as Spark part
     files do.  A trailing line break does not add an empty last line.
     """
-    raw = spark.read.option("wholetext", True).text(f"{root_path.rstrip('/')}/*/*")
+    raw = spark.read.text(f"{root_path.rstrip('/')}/*/*", wholetext=True)
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     exploded = raw.select(
