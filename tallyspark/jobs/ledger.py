@@ -106,14 +106,19 @@ def positional_key_misalignment(spark: SparkSession, tables_dir: str) -> DataFra
     """How many position-paired rows carry different keys, and where the first one is."""
     rows = align_by_position_report(spark, tables_dir)
     left, right = read_ledgers(spark, tables_dir)
-    stats = rows.agg(
-        F.count(F.lit(1)).cast("bigint").alias("pairs"),
-        F.count_if(~F.col("same_key")).cast("bigint").alias("misaligned_pairs"),
-        F.min(F.when(~F.col("same_key"), F.col("row_index"))).cast("bigint").alias("first_misaligned_index"),
+    both = (rows.select(F.lit(0).alias("_s"), "row_index", "same_key")
+            .unionByName(left.select(F.lit(1).alias("_s"), F.lit(None).cast("bigint").alias("row_index"),
+                                     F.lit(None).cast("boolean").alias("same_key")))
+            .unionByName(right.select(F.lit(2).alias("_s"), F.lit(None).cast("bigint").alias("row_index"),
+                                      F.lit(None).cast("boolean").alias("same_key"))))
+    pair = F.col("_s") == 0
+    return both.agg(
+        F.count_if(pair).cast("bigint").alias("pairs"),
+        F.count_if(pair & ~F.col("same_key")).cast("bigint").alias("misaligned_pairs"),
+        F.min(F.when(pair & ~F.col("same_key"), F.col("row_index"))).cast("bigint").alias("first_misaligned_index"),
+        F.count_if(F.col("_s") == 1).cast("bigint").alias("left_rows"),
+        F.count_if(F.col("_s") == 2).cast("bigint").alias("right_rows"),
     )
-    counts = left.agg(F.count(F.lit(1)).alias("left_rows")).crossJoin(
-        right.agg(F.count(F.lit(1)).alias("right_rows")))
-    return stats.crossJoin(counts)
 
 
 def diff_cells_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,11 +150,11 @@ def keys_missing_in_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both versions and whether they agree."""
     left, right = read_ledgers(spark, tables_dir)
-    return (
-        left.agg(F.count(F.lit(1)).alias("left_rows"))
-        .crossJoin(right.agg(F.count(F.lit(1)).alias("right_rows")))
-        .withColumn("equal", F.col("left_rows") == F.col("right_rows"))
-    )
+    sides = left.select(F.lit(True).alias("_l")).unionByName(right.select(F.lit(False).alias("_l")))
+    return sides.agg(
+        F.count_if("_l").cast("bigint").alias("left_rows"),
+        F.count_if(~F.col("_l")).cast("bigint").alias("right_rows"),
+    ).withColumn("equal", F.col("left_rows") == F.col("right_rows"))
 
 
 def comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

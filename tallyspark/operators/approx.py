@@ -37,11 +37,13 @@ def distinct_key_estimate(df: DataFrame, keys: list[str], side: str) -> DataFram
 
 def key_overlap_estimate(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """One row: estimated distinct keys on either side and on both."""
-    l = left.agg(F.approx_count_distinct(key_struct(keys), KEY_RSD).alias("l"))
-    r = right.agg(F.approx_count_distinct(key_struct(keys), KEY_RSD).alias("r"))
-    u = left.select(*keys).unionByName(right.select(*keys)).agg(
-        F.approx_count_distinct(key_struct(keys), KEY_RSD).alias("u"))
-    j = l.crossJoin(r).crossJoin(u)
+    k = key_struct(keys)
+    both = left.select(F.lit(True).alias("_l"), *keys).unionByName(right.select(F.lit(False).alias("_l"), *keys))
+    j = both.agg(
+        F.approx_count_distinct(F.when(F.col("_l"), k), KEY_RSD).alias("l"),
+        F.approx_count_distinct(F.when(~F.col("_l"), k), KEY_RSD).alias("r"),
+        F.approx_count_distinct(k, KEY_RSD).alias("u"),
+    )
     return j.select(
         F.col("u").cast("double").alias("est_union_keys"),
         F.greatest(F.col("l") + F.col("r") - F.col("u"), F.lit(0)).cast("double").alias("est_shared_keys"),
