@@ -28,7 +28,7 @@ from tallyspark.jobs.ledger import KEYS, changes_of
 from tallyspark.operators import linechecks
 from tallyspark.plans.compare import compare
 from tallyspark.plans.files import DatasetError, compare_dataset
-from tallyspark.sinks.reports import path_join
+from tallyspark.sinks.reports import committed, path_join
 from tallyspark.sources.delimited import DatasetSpec
 
 BUCKET = "_bucket"
@@ -62,10 +62,13 @@ def stream_change_set(spark: SparkSession, left: DataFrame, right_stream: DataFr
     left_b.write.mode("ignore").partitionBy(BUCKET).parquet(left_path)
     left_t = spark.read.parquet(left_path)
     schema_right = right_stream.schema
-    # Before any arrival every left row is a delete.
-    empty = spark.createDataFrame([], schema_right)
-    initial = changes_of(compare(left_t.drop(BUCKET), empty, KEYS))
-    _dynamic_overwrite(initial.withColumn(BUCKET, bucket_of("journal_id", buckets)), result, [BUCKET])
+    # Before any arrival every left row is a delete; a restart keeps the table it finds.
+    started = path_join(work, "_initialized")
+    if not committed(spark, started):
+        empty = spark.createDataFrame([], schema_right)
+        initial = changes_of(compare(left_t.drop(BUCKET), empty, KEYS))
+        _dynamic_overwrite(initial.withColumn(BUCKET, bucket_of("journal_id", buckets)), result, [BUCKET])
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(started)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _stage(batch.withColumn(BUCKET, bucket_of("journal_id", buckets)), state, batch_id)

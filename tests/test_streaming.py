@@ -11,9 +11,9 @@ from tallyspark.streaming import arrivals, deliveries
 from tallyspark.workspace import new_work_path
 
 
-def _stage(df, folder, files_=4):
+def _stage(df, folder, files_=4, mode="errorifexists"):
     df.withColumn("_f", F.pmod(F.xxhash64(*df.columns), F.lit(files_))).repartition(files_, "_f").drop("_f") \
-        .write.parquet(folder)
+        .write.mode(mode).parquet(folder)
 
 
 def _rows(df, cols):
@@ -30,6 +30,26 @@ def test_streamed_change_set_equals_batch(spark, sf001):
     assert _rows(got, cols) == _rows(ledger.change_set(spark, sf001), cols)
 
 
+def test_restarted_stream_keeps_its_result(spark, sf001):
+    left, right = ledger.read_ledgers(spark, sf001)
+    work = new_work_path(spark, "stream-restart")
+    folder = path_join(work, "in")
+    _stage(right.where("journal_id % 2 = 0"), folder)
+
+    def run():
+        stream = spark.readStream.schema(right.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        return arrivals.stream_change_set(spark, left, stream, path_join(work, "job"), buckets=8)
+
+    run()
+    # More files arrive after a stop; the restarted stream picks up only those.
+    _stage(right.where("journal_id % 2 = 1"), folder, mode="append")
+    cols = ["journal_id", "line_no", "occurrence", "change", "changed_columns"]
+    got = _rows(run(), cols)
+    assert got == _rows(ledger.change_set(spark, sf001), cols)
+    # A further restart with nothing new leaves the result as it is.
+    assert _rows(run(), cols) == got
+
+
 def test_streamed_quarantine_equals_batch(spark, sf001):
     lines, manifest = files.read_file_tables(spark, sf001)
     specs = valid_specs(validate_manifest(manifest, lines))
