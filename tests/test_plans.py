@@ -25,3 +25,10 @@ def test_key_alignment_shuffles_once(spark, sf001):
 def test_key_reports_read_only_key_columns(spark, sf001):
     plan = _plan(ledger.keys_missing_in_right(spark, sf001))
     assert "ReadSchema: struct<journal_id:bigint,line_no:int>" in plan
+
+
+def test_row_numbering_never_uses_a_single_partition(spark, sf001):
+    for df in (ledger.row_ordinal(spark, sf001), ledger.align_by_position_report(spark, sf001)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "rangepartitioning" not in plan.lower() or "Exchange" in plan
