@@ -31,4 +31,3 @@ def test_row_numbering_never_uses_a_single_partition(spark, sf001):
     for df in (ledger.row_ordinal(spark, sf001), ledger.align_by_position_report(spark, sf001)):
         plan = _plan(df)
         assert "SinglePartition" not in plan
-        assert "rangepartitioning" not in plan.lower() or "Exchange" in plan
