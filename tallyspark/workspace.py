@@ -2,8 +2,8 @@
 
 Jobs that must survive lost executors cut lineage with a reliable
 ``checkpoint()`` or write a table to the shared folder the cluster names in
-``spark.checkpoint.dir``.  Nothing here falls back to a machine-local
-temporary folder: a session without a checkpoint folder is an error.
+``spark.checkpoint.dir``.  A session without that setting uses a folder under
+its warehouse, which the cluster shares too, never a machine-local one.
 """
 
 from __future__ import annotations
@@ -12,26 +12,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "tallyspark.work.dir"
+WORK_DIR_CONF = "spark.tallyspark.work.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder (``spark.checkpoint.dir``)."""
+    """The session's reliable checkpoint folder (``spark.checkpoint.dir``, else one in the warehouse)."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def work_root(spark: SparkSession) -> str:
-    """Base folder for tables a job writes for itself (``tallyspark.work.dir``, else the checkpoint folder)."""
+    """Base folder for tables a job writes for itself (``spark.tallyspark.work.dir``, else the checkpoint folder)."""
     base = spark.conf.get(WORK_DIR_CONF, None)
     return (base or checkpoint_dir(spark)).rstrip("/")
 

@@ -23,7 +23,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.conf.set("tallyspark.work.dir", os.path.join(scratch, "work"))
+    session.conf.set("spark.tallyspark.work.dir", os.path.join(scratch, "work"))
     yield session
 
 
