@@ -17,13 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import Texts, lower_ascii, text_slices, words_of
+from tallyspark.llm.training import held_out, training_sample
 
 TRAINING_DOCS = 3000  # per label
-MAX_TRAINING_LINES = 64  # documents with more lines are not used to fit
 ACCEPT = 0.7
 
 
@@ -57,9 +57,9 @@ def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``doc_id, score`` (0 to 1, higher is better) for every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; others are ignored.  ``labelled`` has
-    ``text`` and ``quality`` (1 good, 0 bad; other values and nulls are left
-    out).  At most ``TRAINING_DOCS`` texts of each label are used to fit, chosen
-    by a hash of the text; every text is scored whole.  Null and empty texts
+    ``doc_id, text, quality`` (1 good, 0 bad; other values and nulls are left
+    out).  About ``TRAINING_DOCS`` texts of each label are used to fit; every
+    text is scored whole.  Null and empty texts
     count as one empty line.  With one label or none to learn from, every score
     is that label's value, or 0.5.
     """
@@ -78,16 +78,11 @@ def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify(docs: DataFrame, labels: DataFrame, label_texts: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted``; learns from ``labels`` joined with ``label_texts``, held-out ids excluded."""
     learn = labels.select("doc_id", "quality").where(~held_out("doc_id"))
-    labelled = label_texts.select("doc_id", "text").join(learn, "doc_id").select("text", "quality")
+    labelled = label_texts.select("doc_id", "text").join(learn, "doc_id").select("doc_id", "text", "quality")
     scores = quality_scores(docs, labelled)
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
 
 
-def held_out(doc_id: str):
-    """The ids kept for testing: crc32 of the id as text leaves 2 modulo 4 (a null id is not held out)."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
-
-
 def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features by line, lines by document, and line lengths in bytes (at least 1)."""
     data, n = texts.data, len(texts.data)
@@ -174,11 +169,8 @@ def _marginals(score: np.ndarray, follow: np.ndarray, lines: np.ndarray) -> tupl
 
 def fit_line_field(labelled: DataFrame, steps: int = 150) -> LineField | float:
     """Maximise the field's likelihood on a bounded sample of labelled texts; the one label's value if there are not two."""
-    known = labelled.select("text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("text"), "text"))
-    short = F.length(F.regexp_replace(F.coalesce("text", F.lit("")), "[^\n]", "")) < MAX_TRAINING_LINES
-    chosen = known.where(short & (F.octet_length(F.coalesce("text", F.lit(""))) < 1 << 14)).withColumn("place", place)
-    rows = chosen.where(F.col("place") <= TRAINING_DOCS).drop("place").toArrow()
+    known = labelled.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    rows = training_sample(known, "quality", TRAINING_DOCS).toArrow()
     quality = rows["quality"].to_numpy()
     if len(np.unique(quality)) < 2:
         return float(quality[0]) if len(quality) else 0.5
