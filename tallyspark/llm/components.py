@@ -11,9 +11,10 @@ from tallyspark.workspace import reliable
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` for every end of a link, with the smallest id it can reach.
 
-    ``links`` has columns ``a`` and ``b``.  In every round nodes get a fresh
-    random order, each moves to its first neighbour if that comes before
-    itself, and the links are contracted to the nodes that stay.  The number of
+    ``links`` has columns ``a`` and ``b``.  In every round nodes are ordered, those
+    with the most links first and ties at random.  Each moves to its first
+    neighbour if that comes before itself, and the links are contracted to the
+    nodes that stay.  The number of
     nodes falls by a constant factor, also along chains.  Rounds are written to
     the checkpoint folder; nothing is collected but whether links remain.
     """
@@ -21,10 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, seed = reliable(_canonical(links)), 0
     while edges.take(1):
         seed += 1
-        order = lambda node: F.struct(F.xxhash64(node, F.lit(seed)).alias("place"), F.col(node).alias("node"))
         both = edges.union(edges.select(F.col("b"), F.col("a")))
-        first = both.groupBy("a").agg(F.min(order("b")).alias("first"))
-        moves = reliable(first.where(F.col("first") < order("a")).select("a", F.col("first.node").alias("to")))
+        degree = both.groupBy("a").agg((-F.count("*")).alias("links"))
+        ranked = both.join(degree, "a").select(F.col("b").alias("at"), F.struct("links", F.xxhash64("a", F.lit(seed)).alias("place"), F.col("a").alias("node")).alias("near"))
+        own = degree.select(F.col("a").alias("at"), F.struct("links", F.xxhash64("a", F.lit(seed)).alias("place"), F.col("a").alias("node")).alias("near"))
+        first = ranked.union(own).groupBy("at").agg(F.min("near").alias("first"))
+        moves = reliable(first.where("first.node != at").select(F.col("at").alias("a"), F.col("first.node").alias("to")))
         onward = moves.select(F.col("a").alias("to"), F.col("to").alias("next"))
         moves = moves.join(onward, "to", "left").select("a", F.coalesce("next", "to").alias("to"))
         labels = reliable(_moved(labels, moves, "root"))

@@ -6,9 +6,9 @@
    a band, 26 bands in all.  Sets that share 85 % miss each other in every band
    once in four million pairs.
 3. Small buckets compare all their sets.  In a large bucket every set is compared
-   with one leader: at first any set, then, round by round, the set that has
-   the most links so far, until a round finds no new link.  Comparisons
-   so grow with the bucket, not with its square.
+   with eight leaders, the sets that meet the most others over all bands: copies
+   of one text lie around those.  Comparisons so grow with the bucket, not with
+   its square.
 4. Candidate pairs whose signatures cannot agree enough are dropped; the others
    are confirmed on their full shingle sets.
 5. Confirmed links form components.
@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 PERMUTATIONS = 65
 BAND_VALUES = 5
 SMALL_BUCKET = 24
+LEADERS = 8  # of each larger bucket
 SCREEN_SLACK = 0.15  # over four standard deviations of a 130-value estimate
 
 _MULTIPLIERS = np.random.default_rng(20260102).integers(1, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -52,26 +53,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = reliable(docs.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, signature binary, bands array<long>"))
-    nodes = signed.where("n_shingles > 0").dropDuplicates(["node"])
-    in_bands = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = reliable(in_bands.join(sizes, "band"))
-    checker = _PairChecker(docs, signed, buckets, percent)
-
-    small = buckets.where(F.col("size") <= SMALL_BUCKET).select("band", F.col("node").alias("a"))
-    pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a < b").select("a", "b")
-    large = buckets.where(F.col("size") > SMALL_BUCKET).select("band", "node")
-    tried = reliable(pairs.union(_leader_pairs(large, F.xxhash64("band", "node"))).distinct())
-    links = new = checker.links(tried)
-    while large.take(1) and new.take(1):
-        ends = links.select(F.col("a").alias("node")).union(links.select("b"))
-        degree = ends.groupBy("node").agg(F.count("*").alias("degree"))
-        ranked = large.join(degree, "node", "left")
-        pairs = _leader_pairs(ranked, F.coalesce("degree", F.lit(0))).distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = reliable(pairs)
-        new = checker.links(pairs)
-        tried, links = tried.union(pairs), links.union(new)
-
+    links = _confirmed(_candidates(signed, percent), signed, docs, percent)
     grouped = signed.select("doc_id", "node", "n_shingles").join(connected_components(links).withColumnRenamed("id", "node"), "node", "left")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", F.lit("alone"))).otherwise(F.col("node"))
     grouped = grouped.withColumn("component", F.coalesce("component", alone)).drop("node")
@@ -84,33 +66,38 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def _leader_pairs(rows: DataFrame, weight) -> DataFrame:
-    """Each set of a bucket with the bucket's set of the largest weight."""
-    leaders = rows.groupBy("band").agg(F.max(F.struct(weight.alias("weight"), "node"))["node"].alias("leader"))
-    pairs = rows.join(leaders, "band").where("node != leader")
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-
-
-class _PairChecker:
-    """Confirms candidate pairs: signatures first, then whole shingle sets."""
-
-    def __init__(self, docs: DataFrame, signed: DataFrame, buckets: DataFrame, percent: int):
-        self.percent = percent
-        wanted = signed.join(buckets.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-        self.signatures = wanted.select("node", "signature")
-        rows = docs.join(wanted.select("doc_id").distinct(), "doc_id")
-        self.sets = reliable(rows.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        percent, least = self.percent, self.percent / 100 - SCREEN_SLACK
-        likely = _with_both(pairs, self.signatures, "signature").mapInArrow(lambda b: _screened(b, least), "a long, b long")
-        return reliable(_with_both(likely, self.sets, "shingles").mapInArrow(lambda b: _linked(b, percent), "a long, b long"))
-
-
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    first = values.select(F.col("node").alias("a"), F.col(name).alias("of_a"))
-    second = values.select(F.col("node").alias("b"), F.col(name).alias("of_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b")
+def _candidates(signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a band and whose signatures agree enough."""
+    nodes = signed.where("n_shingles > 0").select("node", "signature", "bands").dropDuplicates(["node"])
+    in_bands = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = reliable(in_bands.join(sizes, "band"))
+    met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    members = buckets.join(met.join(nodes.drop("bands"), "node"), "node").select("band", "size", "met", "node", "signature")
+    members = reliable(members.repartition("band"))
+
+    one, other = (members.select("band", "size", F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
+    small = one.where(F.col("size") <= SMALL_BUCKET).join(other.drop("size"), "band").where("a < b")
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    leaders = large.groupBy("band", F.pmod("node", F.lit(LEADERS)).alias("part")).agg(F.max(F.struct("met", "node", "signature")).alias("leader"))
+    led = leaders.select("band", F.col("leader.node").alias("a"), F.col("leader.signature").alias("of_a")).join(other, "band").where("a != b")
+    columns = ["a", "b", "of_a", "of_b"]
+    least = percent / 100 - SCREEN_SLACK
+    likely = small.select(columns).union(led.select(columns)).mapInArrow(lambda batches: _screened(batches, least), "a long, b long")
+    return likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition("a").distinct()
+
+
+def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    pairs = reliable(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = signed.join(ends, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id")
+    sets = reliable(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    both = pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b")
+    return reliable(both.mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"))
 
 
 def _nodes(sets: ShingleSets) -> np.ndarray:
