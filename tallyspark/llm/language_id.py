@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import Texts, text_slices
-from tallyspark.llm.training import held_out, training_sample
+from tallyspark.llm.training import MAX_TEXT_BYTES, held_out, training_sample
 
 TRAINING_TEXTS = 500  # per language
 LANDMARKS = 240  # over all languages
@@ -70,7 +70,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_languages(labelled: DataFrame) -> KernelModel | None:
-    rows = training_sample(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", TRAINING_TEXTS)
+    usable = F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= MAX_TEXT_BYTES)
+    rows = training_sample(labelled.where(usable), "lang", TRAINING_TEXTS)
     rows = rows.select("lang", F.lower("text").alias("text")).orderBy(F.xxhash64("text"), "lang").toArrow()
     if not rows.num_rows:
         return None

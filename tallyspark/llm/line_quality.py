@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import Texts, lower_ascii, text_slices, words_of
-from tallyspark.llm.training import held_out, training_sample
+from tallyspark.llm.training import held_out, training_sample, with_texts
 
 TRAINING_DOCS = 3000  # per label
 ACCEPT = 0.7
@@ -53,34 +53,29 @@ class LineField:
         return 1 / (1 + np.exp(-(self.slope * np.log(mean / (1 - mean)) + self.offset)))
 
 
-def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``doc_id, score`` (0 to 1, higher is better) for every row of ``docs``.
+def quality_scores(docs: DataFrame, labels: DataFrame, label_texts: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; others are ignored.  ``labelled`` has
-    ``doc_id, text, quality`` (1 good, 0 bad; other values and nulls are left
-    out).  About ``TRAINING_DOCS`` texts of each label are used to fit; every
-    text is scored whole.  Null and empty texts
-    count as one empty line.  With one label or none to learn from, every score
-    is that label's value, or 0.5.
+    ``docs`` and ``label_texts`` need ``doc_id`` and ``text``, ``labels`` needs
+    ``doc_id`` and ``quality`` (1 good, 0 bad; other values and nulls are left
+    out); other columns are ignored.  About ``TRAINING_DOCS`` texts of each
+    label are used to fit, none of them held out; every text is scored whole.
+    Scores go from 0 to 1; ``predicted`` is 1 from ``ACCEPT`` on.  Null and
+    empty texts count as one empty line.  With one label or none to learn from,
+    every score is that label's value, or 0.5.
     """
-    field = fit_line_field(labelled)
+    field = fit_line_field(labels.select("doc_id", "quality").where(~held_out("doc_id")), label_texts)
     if isinstance(field, float):
-        return docs.select("doc_id", F.lit(field).alias("score"))
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _scored(batches, field), "doc_id long, score double")
+        scores = docs.select("doc_id", F.lit(field).alias("score"))
+    else:
+        scores = docs.select("doc_id", "text").mapInArrow(lambda batches: _scored(batches, field), "doc_id long, score double")
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
 
 
 def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and decision for every document; a fixed quarter of the ids is held out of training."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return classify(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), docs)
-
-
-def classify(docs: DataFrame, labels: DataFrame, label_texts: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted``; learns from ``labels`` joined with ``label_texts``, held-out ids excluded."""
-    learn = labels.select("doc_id", "quality").where(~held_out("doc_id"))
-    labelled = label_texts.select("doc_id", "text").join(learn, "doc_id").select("doc_id", "text", "quality")
-    scores = quality_scores(docs, labelled)
-    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+    return quality_scores(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), docs)
 
 
 def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,10 +162,10 @@ def _marginals(score: np.ndarray, follow: np.ndarray, lines: np.ndarray) -> tupl
     return both[:, 1] / both.sum(axis=1), pairs
 
 
-def fit_line_field(labelled: DataFrame, steps: int = 150) -> LineField | float:
+def fit_line_field(labels: DataFrame, label_texts: DataFrame, steps: int = 150) -> LineField | float:
     """Maximise the field's likelihood on a bounded sample of labelled texts; the one label's value if there are not two."""
-    known = labelled.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    rows = training_sample(known, "quality", TRAINING_DOCS).toArrow()
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    rows = with_texts(training_sample(known, "quality", TRAINING_DOCS), label_texts).toArrow()
     quality = rows["quality"].to_numpy()
     if len(np.unique(quality)) < 2:
         return float(quality[0]) if len(quality) else 0.5

@@ -16,12 +16,21 @@ def held_out(doc_id: str) -> Column:
 def training_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of every label, or all it has; the same rows on every run.
 
-    ``labelled`` has ``doc_id``, ``text`` and the label column, of few distinct
-    values.  Rows without label or text are left out.
+    ``labelled`` has ``doc_id`` and the label column, of few distinct values.
+    Rows without a label are left out.
     """
-    labelled = labelled.where(F.col(label).isNotNull() & (F.octet_length("text") <= MAX_TEXT_BYTES))
+    labelled = labelled.where(F.col(label).isNotNull())
     share = F.lit(0.0)
     for row in labelled.groupBy(label).agg(F.count("*").alias("n")).collect():
         share = F.when(F.col(label) == row[label], F.lit(per_label / row["n"])).otherwise(share)
     place = F.pmod(F.xxhash64("doc_id", F.lit("training sample")), F.lit(1 << 20)) / (1 << 20)
     return labelled.where(place < share)
+
+
+def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
+    """A training sample with its texts; null and very long texts are left out.
+
+    The sample is bounded, so it is sent to the documents and not the reverse.
+    """
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= MAX_TEXT_BYTES)
+    return texts.join(F.broadcast(sample), "doc_id")
