@@ -9,8 +9,8 @@
    with eight leaders, the sets that meet the most others over all bands: copies
    of one text lie around those.  Comparisons so grow with the bucket, not with
    its square.
-4. Candidate pairs whose signatures cannot agree enough are dropped; the others
-   are confirmed on their full shingle sets.
+4. Pairs from small buckets whose signatures cannot agree enough are dropped; all
+   others are confirmed on their full shingle sets.
 5. Confirmed links form components.
 """
 
@@ -67,24 +67,25 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a band and whose signatures agree enough."""
+    """Pairs ``a, b`` of sets that share a band, to be confirmed."""
     nodes = signed.where("n_shingles > 0").select("node", "signature", "bands").dropDuplicates(["node"])
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
     sizes = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     buckets = reliable(in_bands.join(sizes, "band"))
-    met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
-    members = buckets.join(met.join(nodes.drop("bands"), "node"), "node").select("band", "size", "met", "node", "signature")
-    members = reliable(members.repartition("band"))
-
-    one, other = (members.select("band", "size", F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
-    small = one.where(F.col("size") <= SMALL_BUCKET).join(other.drop("size"), "band").where("a < b")
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    leaders = large.groupBy("band", F.pmod("node", F.lit(LEADERS)).alias("part")).agg(F.max(F.struct("met", "node", "signature")).alias("leader"))
-    led = leaders.select("band", F.col("leader.node").alias("a"), F.col("leader.signature").alias("of_a")).join(other, "band").where("a != b")
-    columns = ["a", "b", "of_a", "of_b"]
+    small = buckets.where(F.col("size") <= SMALL_BUCKET).join(nodes.drop("bands"), "node")
+    one, other = (small.select("band", F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
     least = percent / 100 - SCREEN_SLACK
-    likely = small.select(columns).union(led.select(columns)).mapInArrow(lambda batches: _screened(batches, least), "a long, b long")
-    return likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition("a").distinct()
+    met = one.join(other, "band").where("a < b").select("a", "b", "of_a", "of_b")
+    likely = met.mapInArrow(lambda batches: _screened(batches, least), "a long, b long")
+
+    # Leaders are named once for each bucket, and a set meets each of its leaders once.
+    weight = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    large = buckets.where(F.col("size") > SMALL_BUCKET).join(weight, "node").select("band", "node", "met")
+    leaders = large.groupBy("band", F.pmod("node", F.lit(LEADERS)).alias("part")).agg(F.max(F.struct("met", "node")).alias("first"))
+    leaders = leaders.groupBy("band").agg(F.collect_list("first.node").alias("leaders"))
+    led = large.join(leaders, "band").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders"))
+    led = led.select(F.col("node").alias("a"), F.explode("leaders").alias("b")).where("a != b")
+    return likely.union(led).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition("a").distinct()
 
 
 def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
