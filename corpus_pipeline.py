@@ -39,7 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings that occurred earlier; characters cut in half go too."""
     kept = remove_earlier_strings(docs).where("n_removed > 0")
-    kept = kept.select(F.col("doc_id").alias("cut_id"), F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", "").alias("rest"))
+    kept = kept.select(F.col("doc_id").alias("cut_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("rest"))
     rows = docs.join(kept, F.col("doc_id") == F.col("cut_id"), "left")
     changed = rows.withColumn("text", F.when(F.col("cut_id").isNotNull(), F.col("rest")).otherwise(F.col("text")))
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -81,8 +81,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_texts: DataFrame,
     ``doc_id`` and a column of 0 and 1 for each category, in the order of the
     chain; other columns are ignored, and rows with a null label are left out.
     About ``TRAINING_DOCS`` texts of each combination of labels are used to fit;
-    every text is scored whole.  Null and empty texts hold no words.  With nothing
-    to learn from, every probability is 0.
+    every text is scored whole.  A null or empty text, or one without letters and
+    digits, gets probability 0, as does every text if there is nothing to learn from.
     """
     chain = fit_chain(labels, label_texts, categories)
     columns = [f"p_{c} double" for c in categories] + [f"is_{c} boolean" for c in categories]
@@ -133,9 +133,9 @@ def _fit(features: Features, earlier: np.ndarray, truth: np.ndarray) -> Link:
     share = yes / (yes + no)
     held_yes = features.back(truth)
     held_no = features.back(1 - truth)
-    rare = held_yes + held_no < 3
+    doubt = 2 * np.sqrt(1 / (held_yes + 2 * share) + 1 / (held_no + 2 * (1 - share)))
     lean = np.log((held_yes + 2 * share) / yes) - np.log((held_no + 2 * (1 - share)) / no)
-    lean[rare] = 0
+    lean = np.sign(lean) * np.maximum(np.abs(lean) - doubt, 0)  # what may be chance counts for nothing
     inputs = np.column_stack([earlier, np.ones(len(truth))])
     words, own = np.zeros(1 << FEATURE_BITS), np.zeros(inputs.shape[1])
     words_seen, own_seen = np.full(len(words), 1e-12), np.full(len(own), 1e-12)
@@ -188,6 +188,7 @@ def _scored(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[pa.Reco
     names = ["doc_id", *(f"p_{c}" for c in chain.categories), *(f"is_{c}" for c in chain.categories)]
     for batch in batches:
         for texts in text_slices(batch.column(1)):
-            found = chain.probabilities(text_features(texts))
+            features = text_features(texts)
+            found = chain.probabilities(features) * (features.sizes > 0)[:, None]
             columns = [pa.array(np.ascontiguousarray(c)) for c in (*found.T, *(found >= cuts).T)]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), *columns], names=names)
