@@ -84,6 +84,7 @@ def cents_differs(l: Column, r: Column, scale: int = 2, tolerance: float | Decim
     pairs are formatted and compared exactly in decimal.
     """
     tol = Decimal(str(tolerance))
+    fine = T.DecimalType(38, max(scale, -tol.as_tuple().exponent))  # holds the tolerance unrounded
     shortcut = float(tol + 2 * Decimal(10) ** -scale)
     gap = F.abs(rounded_decimal(l, scale) - rounded_decimal(r, scale))
     return (
@@ -91,7 +92,7 @@ def cents_differs(l: Column, r: Column, scale: int = 2, tolerance: float | Decim
         .when(l.isNull() | r.isNull(), F.lit(True))
         .when(non_finite(l) | non_finite(r), F.lit(True))
         .when(F.abs(l - r) > F.lit(shortcut), F.lit(True))
-        .otherwise(F.coalesce(gap > F.lit(tol).cast(T.DecimalType(38, scale)), F.lit(True)))
+        .otherwise(F.coalesce(gap.cast(fine) > F.lit(tol).cast(fine), F.lit(True)))
     )
 
 

@@ -25,6 +25,8 @@ from tallyspark.operators.diff import Comparison
 from tallyspark.operators.ordinal import global_ordinal
 from tallyspark.operators.schema import pair_by_name, positional_pairing, schema_comparison
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
+from tallyspark.sinks.reports import path_join, write_parquet
+from tallyspark.workspace import new_work_path
 
 KEYS = ["journal_id", "line_no"]
 DATASET = "ledger"
@@ -216,22 +218,31 @@ def changes_of(cmp: Comparison) -> DataFrame:
 
 
 def apply_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Left ledger with the right merged in: changed pairs take the right row, new rows are added, removed rows dropped."""
-    left, right = read_ledgers(spark, tables_dir)
-    cmp = ledger_comparison(spark, tables_dir)
-    return merged_rows(cmp, left.columns)
+    """Left ledger with the right merged in: changed pairs take the right row, new rows are added, removed rows dropped.
+
+    The merged rows are written as the new left version, and the numbers of
+    inserted, updated and deleted rows beside it.
+    """
+    left, _ = read_ledgers(spark, tables_dir)
+    out = new_work_path(spark, "merged-ledger")
+    write_merged(ledger_comparison(spark, tables_dir), left.columns, out)
+    return spark.read.parquet(path_join(out, "version"))
+
+
+def write_merged(cmp: Comparison, columns: list[str], out: str) -> None:
+    """Write the merged left version to ``<out>/version`` and its change counts to ``<out>/counts``."""
+    write_parquet(merged_rows(cmp, columns), path_join(out, "version"), "overwrite")
+    counts = changes_of(cmp).agg(*[F.count_if(F.col("change") == c).alias(n) for c, n in (
+        ("INSERT", "inserted"), ("UPDATE", "updated"), ("DELETE", "deleted"))])
+    write_parquet(counts, path_join(out, "counts"), "overwrite")
 
 
 def merged_rows(cmp: Comparison, columns: list[str]) -> DataFrame:
     f = cmp.flagged()
-    keep_left = F.col("_r").isNull() | (F.size("_changed") == 0)
-    chosen = F.when(F.col("_r").isNull(), F.lit(None)).when(keep_left, F.col("_l")).otherwise(F.col("_r"))
+    take_right = F.col("_l").isNull() | (F.size("_changed") > 0)
     others = [c for c in columns if c not in cmp.keys]
-    return (
-        f.where(F.col("_r").isNotNull())
-        .select(*cmp.keys, chosen.alias("_m"))
-        .select(*cmp.keys, *[F.col(f"_m.{c}").alias(c) for c in others])
-    )
+    values = [F.when(take_right, F.col(f"_r.{c}")).otherwise(F.col(f"_l.{c}")).alias(c) for c in others]
+    return f.where(F.col("_r").isNotNull()).select(*cmp.keys, *values)
 
 
 def column_mismatch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -566,8 +577,7 @@ def discover_candidate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairing = pair_by_name(left.schema, right.schema)
     scalar = [p for p in pairing.pairs if not isinstance(p.compare_type, (T.ArrayType, T.StructType, T.MapType))]
     names = [p.name for p in scalar]
-    lw = left.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
-    rw = right.dropDuplicates().select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in scalar])
+    lw, rw = (df.withColumns({p.name: F.col(p.name).cast(p.compare_type) for p in scalar}) for df in (left, right))
     return candidate_key_table(spark, candidate_keys(lw, rw, names))
 
 

@@ -20,6 +20,7 @@ from tallyspark.operators.diff import Comparison
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 
 KEY_RSD = 0.005
+MANY_COPIES = 1000  # keys with more are always looked at
 
 
 def key_struct(keys: list[str]) -> Column:
@@ -73,15 +74,21 @@ def sampled_change_estimate(left: DataFrame, right: DataFrame, keys: list[str],
                             seed: int = 17, options: CompareOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Estimate changed or unpaired left rows from a Bernoulli sample of left rows.
 
-    Only right rows whose key occurs in the sample take part (a semi join
-    on the key), so the work scales with the sample, not the right side.
+    A hash of key and copy number draws each left row.  Rows of both sides
+    whose key may be drawn take part (a semi join on the key), so the work
+    scales with the sample.  All copies of a key are paired before any is left out.
     """
-    sample = left.where(F.rand(seed) < F.lit(fraction))
+    def drawn(copy: Column) -> Column:
+        place = F.pmod(F.xxhash64(*keys, copy.cast("long"), F.lit(seed)), F.lit(1 << 30))
+        return place < F.lit(int(fraction * (1 << 30)))
+
+    copies = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    maybe = (F.col("_n") > MANY_COPIES) | F.exists(F.sequence(F.lit(0), F.least("_n", F.lit(MANY_COPIES))), drawn)
     keys_cond = reduce(lambda a, b: a & b, [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
-    sampled_keys = sample.select(*keys).dropDuplicates()
-    right_part = right.alias("r").join(sampled_keys.alias("s"), keys_cond, "left_semi")
-    cmp = Comparison(align_by_key(sample, right_part, keys, options), options)
-    f = cmp.flagged().where(F.col("_l").isNotNull())
+    sampled_keys = copies.where(maybe).select(*keys)
+    left_part, right_part = (df.alias("r").join(sampled_keys.alias("s"), keys_cond, "left_semi") for df in (left, right))
+    cmp = Comparison(align_by_key(left_part, right_part, keys, options), options)
+    f = cmp.flagged().where(F.col("_l").isNotNull() & drawn(F.col("occurrence")))
     changed = F.col("_r").isNull() | (F.size("_changed") > 0)
     return f.agg(
         F.count(F.lit(1)).cast("bigint").alias("sampled_rows"),

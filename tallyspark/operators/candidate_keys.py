@@ -34,7 +34,9 @@ def _distinct_counts(df: DataFrame, sets: list[tuple[str, ...]]) -> tuple[int, d
 def candidate_keys(left: DataFrame, right: DataFrame, columns: list[str], max_size: int = 3) -> list[tuple[str, ...]]:
     """Minimal column sets (up to ``max_size`` columns) that are keys on both sides after removing exact repeats."""
     cols = sorted(columns)
-    sides = [df.dropDuplicates().select(*cols).persist(StorageLevel.MEMORY_AND_DISK) for df in (left, right)]
+    # Repeats are removed on whole rows, so rows that differ only outside the candidate columns both stay.
+    sides = [df.dropDuplicates().select(*cols)
+             .persist(StorageLevel.MEMORY_AND_DISK) for df in (left, right)]
     found: list[tuple[str, ...]] = []
     try:
         for size in range(1, max_size + 1):

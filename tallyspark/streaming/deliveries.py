@@ -40,4 +40,4 @@ def accumulated(spark: SparkSession, out_root: str) -> DataFrame:
         found = spark.read.parquet(path_join(out_root, FINDINGS)).withColumn("delivery", F.col("delivery").cast("string"))
     except AnalysisException:
         return None
-    return found.join(F.broadcast(done.distinct()), "delivery", "left_semi").drop("delivery")
+    return found.join(done.distinct(), "delivery", "left_semi").drop("delivery")
