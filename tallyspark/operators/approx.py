@@ -2,7 +2,8 @@
 
 Distinct-key counts use HyperLogLog++ (``approx_count_distinct``), a
 mergeable per-partition sketch: no shuffle of keys, bounded memory.  The
-shared-key estimate is inclusion–exclusion over three sketches.  Quantiles
+shared-key estimate intersects two theta sketches, so it also holds when few
+keys are shared.  Quantiles
 use Spark's Greenwald–Khanna summaries.  The changed-row estimate samples
 left rows with a fixed seed and compares only the sampled keys.
 """
@@ -20,6 +21,7 @@ from tallyspark.operators.diff import Comparison
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 
 KEY_RSD = 0.005
+THETA_LOG_ENTRIES = 18  # 2 MB a sketch; about 2 % error where one key in a hundred is shared
 MANY_COPIES = 1000  # keys with more are always looked at
 
 
@@ -38,16 +40,16 @@ def distinct_key_estimate(df: DataFrame, keys: list[str], side: str) -> DataFram
 
 def key_overlap_estimate(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """One row: estimated distinct keys on either side and on both."""
-    k = key_struct(keys)
+    # A hash skips nulls, so it also takes which parts are null.
+    hashed = F.xxhash64(*[F.col(k).isNull() for k in keys], *keys)
     both = left.select(F.lit(True).alias("_l"), *keys).unionByName(right.select(F.lit(False).alias("_l"), *keys))
-    j = both.agg(
-        F.approx_count_distinct(F.when(F.col("_l"), k), KEY_RSD).alias("l"),
-        F.approx_count_distinct(F.when(~F.col("_l"), k), KEY_RSD).alias("r"),
-        F.approx_count_distinct(k, KEY_RSD).alias("u"),
+    sketches = both.agg(
+        F.theta_sketch_agg(F.when(F.col("_l"), hashed), THETA_LOG_ENTRIES).alias("l"),
+        F.theta_sketch_agg(F.when(~F.col("_l"), hashed), THETA_LOG_ENTRIES).alias("r"),
     )
-    return j.select(
-        F.col("u").cast("double").alias("est_union_keys"),
-        F.greatest(F.col("l") + F.col("r") - F.col("u"), F.lit(0)).cast("double").alias("est_shared_keys"),
+    return sketches.select(
+        F.theta_sketch_estimate(F.theta_union("l", "r", THETA_LOG_ENTRIES)).cast("double").alias("est_union_keys"),
+        F.theta_sketch_estimate(F.theta_intersection("l", "r")).cast("double").alias("est_shared_keys"),
     )
 
 

@@ -14,7 +14,9 @@ comparison in :mod:`tallyspark.plans.manifest_batch` reports both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +26,14 @@ from tallyspark.functions.render import key_label
 from tallyspark.operators.cells import cell_array, mismatch_line
 from tallyspark.operators.keysets import keys_without_match
 from tallyspark.operators.ordinal import global_ordinal
-from tallyspark.operators.schema import ColumnPair, pair_by_name
+from tallyspark.operators.schema import ColumnPair, compare_type, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 from tallyspark.sinks.reports import key_lines, path_join, read_lines_back, write_lines, write_lines_if_any
 from tallyspark.sources.delimited import DatasetSpec, cast_text, infer_types, open_side
 from tallyspark.sources.manifest import scan_manifest
 
+logger = logging.getLogger(__name__)
+
 MISMATCHES = "mismatches"
 LEFT_ONLY_REPORT = "notFoundRecordsInFile2"
 RIGHT_ONLY_REPORT = "notFoundRecordsInFile1"
@@ -123,17 +127,61 @@ def _typed_with_text(side, types: list[T.DataType]) -> DataFrame:
     return side.good.select(*cols)
 
 
+def _shared_columns(side, types: list[T.DataType], other, other_types: list[T.DataType]) -> dict[str, Column]:
+    """The side's columns that the other side has too, in a type that sorts and joins alike on both."""
+    theirs = dict(zip(other.names, other_types))
+    out = {}
+    for i, (name, own) in enumerate(zip(side.names, types)):
+        if name in theirs:
+            shared = compare_type(own, theirs[name])
+            as_shared = F.col(f"_t{i}") if isinstance(shared, T.StringType) else F.col(name).cast(shared)
+            out[name] = F.col(name) if shared == own else as_shared
+    return out
+
+
+def _write_entry(lines: DataFrame, spec: DatasetSpec, keys: list[str], out_root: str, name: str, left: str, right: str,
+                 options: CompareOptions, mode: str) -> list[tuple[str, str]]:
+    """Write one entry's reports under ``name``; returns (report, path) of each."""
+    ls, rs = open_side(lines, left, spec), open_side(lines, right, spec)
+    if not (ls.present and rs.present) or any(k not in ls.names or k not in rs.names for k in keys):
+        return []
+    lt, rt = infer_types(ls), infer_types(rs)
+    ltab, rtab = _typed_with_text(ls, lt), _typed_with_text(rs, rt)
+    lcols, rcols = _shared_columns(ls, lt, rs, rt), _shared_columns(rs, rt, ls, lt)
+    if _count(ltab) == _count(rtab):
+        order = keys + [n for n in lcols if n not in keys]
+        lo = global_ordinal(ltab, [lcols[c].asc_nulls_first() for c in order])
+        ro = global_ordinal(rtab, [rcols[c].asc_nulls_first() for c in order])
+        pairs = lo.select("row_index", F.struct(*ltab.columns).alias("_l")).join(
+            ro.select("row_index", F.struct(*rtab.columns).alias("_r")), "row_index")
+        width = min(len(ls.names), len(rs.names))
+        columns = [(ls.names[i], lt[i], rs.names[i], rt[i]) for i in range(width)]
+        texts = {i: (f"_t{i}", f"_t{i}") for i in range(width)}
+        path = path_join(out_root, name)
+        found = write_lines_if_any(_positional_lines(pairs, columns, keys, options, texts), path, mode)
+        return [(MISMATCHES, path)] if found else []
+    lkeys, rkeys = (tab.select(*[cols[k].alias(k) for k in keys]) for tab, cols in ((ltab, lcols), (rtab, rcols)))
+    written = []
+    for report, a, b in ((LEFT_ONLY_REPORT, lkeys, rkeys), (RIGHT_ONLY_REPORT, rkeys, lkeys)):
+        path = path_join(out_root, f"{name}_{report}")
+        write_lines(key_lines(keys_without_match(a, b, keys), keys), path, mode)
+        written.append((report, path))
+    return written
+
+
 def compare_manifest_compat(spark: SparkSession, lines: DataFrame, manifest_lines: DataFrame, out_root: str,
                             left: str = "left", right: str = "right",
                             options: CompareOptions = DEFAULT_OPTIONS, mode: str = "errorifexists") -> DataFrame:
     """Run the manifest count-gated and position-paired; return every written report line.
 
     Entries whose dataset is missing on a root or whose key names (used as
-    written, untrimmed) do not resolve write nothing, and the batch
-    continues; a repeated entry writes nothing new.
+    written, untrimmed) do not resolve write nothing; a repeated entry writes
+    nothing new.  An entry that fails is logged, and the batch continues.  A
+    dataset listed again under another key writes to ``<dataset>__line<n>``, n being its manifest line.
     """
     entries = scan_manifest(manifest_lines).orderBy("line_no").collect()
     seen = set()
+    named = set()
     outputs = []
     for e in entries:
         ident = (e["primary_key"], e["dataset"], e["delimiter"], e["has_header"])
@@ -142,32 +190,14 @@ def compare_manifest_compat(spark: SparkSession, lines: DataFrame, manifest_line
         seen.add(ident)
         spec = DatasetSpec(e["dataset"], e["delimiter"], bool(e["has_header"]))
         keys = parse_key_spec(e["primary_key"], trim=False)
-        ls, rs = open_side(lines, left, spec), open_side(lines, right, spec)
-        if not (ls.present and rs.present) or any(k not in ls.names or k not in rs.names for k in keys):
+        name = f"{spec.dataset}__line{e['line_no']}" if spec.dataset in named else spec.dataset
+        named.add(spec.dataset)
+        try:
+            written = _write_entry(lines, spec, keys, out_root, name, left, right, options, mode)
+        except Exception:
+            logger.exception("Manifest line %s (%s) failed", e["line_no"], spec.dataset)
             continue
-        lt, rt = infer_types(ls), infer_types(rs)
-        ltab, rtab = _typed_with_text(ls, lt), _typed_with_text(rs, rt)
-        name = spec.dataset
-        if _count(ltab) == _count(rtab):
-            ties_l = [n for n in ls.names if n not in keys]
-            lo = global_ordinal(ltab, [F.col(c).asc_nulls_first() for c in keys + ties_l])
-            ties_r = [n for n in rs.names if n not in keys]
-            ro = global_ordinal(rtab, [F.col(c).asc_nulls_first() for c in keys + ties_r])
-            pairs = lo.select("row_index", F.struct(*ltab.columns).alias("_l")).join(
-                ro.select("row_index", F.struct(*rtab.columns).alias("_r")), "row_index")
-            width = min(len(ls.names), len(rs.names))
-            columns = [(ls.names[i], lt[i], rs.names[i], rt[i]) for i in range(width)]
-            texts = {i: (f"_t{i}", f"_t{i}") for i in range(width)}
-            out = _positional_lines(pairs, columns, keys, options, texts)
-            path = path_join(out_root, name)
-            if write_lines_if_any(out, path, mode):
-                outputs.append((name, MISMATCHES, path))
-        else:
-            for report, a, b in ((LEFT_ONLY_REPORT, ltab, rtab), (RIGHT_ONLY_REPORT, rtab, ltab)):
-                path = path_join(out_root, f"{name}_{report}")
-                missing = keys_without_match(a.select(*keys), b.select(*keys), keys)
-                write_lines(key_lines(missing, keys), path, mode)
-                outputs.append((name, report, path))
+        outputs += [(spec.dataset, report, path) for report, path in written]
     result = spark.createDataFrame([], "dataset string, report string, line string")
     for name, report, path in outputs:
         result = result.unionByName(read_lines_back(spark, path).select(

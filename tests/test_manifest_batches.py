@@ -112,3 +112,26 @@ def test_malformed_rows_drop_whatever_is_selected(spark, tables):
     assert df.count() == 2
     assert df.select("id").count() == 2
     assert sorted(r.id for r in df.collect()) == [2, 6]
+
+
+def test_compat_survives_mixed_key_types_and_broken_headers(spark):
+    """Keys that are numbers on one side only, a repeated header name, and one dataset under two keys."""
+    files = {
+        ("left", "mixed"): ["id,v", "1,a", "2,b", "10,c"],
+        ("right", "mixed"): ["id,v", "1,a", "x,b"],
+        ("left", "twice"): ["id,id", "1,2"],
+        ("right", "twice"): ["id,id", "1,2"],
+        ("left", "sorted"): ["id,v", "2,a", "10,b"],
+        ("right", "sorted"): ["id,v", "10,b", "2x,a"],
+    }
+    rows = [(root, dataset, "part-00000", i, line) for (root, dataset), text in files.items() for i, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "root string, dataset string, file_name string, line_no int, line string")
+    entries = ["key~name~delimiter~header", "id~twice~,~true", "id~mixed~,~true", "v~mixed~,~true", "id~sorted~,~true"]
+    manifest = spark.createDataFrame(list(enumerate(entries, 1)), "line_no int, line string")
+    out = compare_manifest_compat(spark, lines, manifest, new_work_path(spark, "compat-mixed"))
+    found = Counter((r["dataset"], r["report"], r["line"]) for r in out.collect() if r["dataset"] != "twice")
+    assert found == Counter([
+        ("mixed", "notFoundRecordsInFile2", "2"), ("mixed", "notFoundRecordsInFile2", "10"),
+        ("mixed", "notFoundRecordsInFile1", "x"), ("mixed", "notFoundRecordsInFile2", "c"),
+        ("sorted", "mismatches", "id~2~1~2x~2"),
+    ])
