@@ -12,6 +12,10 @@
 4. Pairs from small buckets whose signatures cannot agree enough are dropped; all
    others are confirmed on their full shingle sets.
 5. Confirmed links form components.
+6. A large bucket may hold sets outside its largest component, such as pages of one
+   template.  These are compared with all sets of the bucket by signature, block by
+   block; likely pairs between components are confirmed as before.  So no link hides
+   behind the leaders, and groups of copies cost nothing more.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
@@ -33,6 +37,7 @@ PERMUTATIONS = 65
 BAND_VALUES = 5
 SMALL_BUCKET = 24
 LEADERS = 8  # of each larger bucket
+BLOCK_SETS = 512  # compared at once where leaders left several components
 SCREEN_SLACK = 0.15  # over four standard deviations of a 130-value estimate
 
 _MULTIPLIERS = np.random.default_rng(20260102).integers(1, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -53,8 +58,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = reliable(docs.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, signature binary, bands array<long>"))
-    links = _confirmed(_candidates(signed, percent), signed, docs, percent)
-    grouped = signed.select("doc_id", "node", "n_shingles").join(connected_components(links).withColumnRenamed("id", "node"), "node", "left")
+    nodes = signed.where("n_shingles > 0").select("node", "signature", "bands").dropDuplicates(["node"])
+    buckets = _buckets(nodes)
+    links = _confirmed(reliable(_candidates(nodes, buckets, percent)), signed, docs, percent)
+    components = connected_components(links)
+    missed = reliable(_between_components(nodes, buckets, components, percent))
+    if missed.take(1):
+        components = connected_components(links.union(_confirmed(missed, signed, docs, percent)))
+    grouped = signed.select("doc_id", "node", "n_shingles").join(components.withColumnRenamed("id", "node"), "node", "left")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", F.lit("alone"))).otherwise(F.col("node"))
     grouped = grouped.withColumn("component", F.coalesce("component", alone)).drop("node")
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -66,12 +77,15 @@ def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def _candidates(signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets that share a band, to be confirmed."""
-    nodes = signed.where("n_shingles > 0").select("node", "signature", "bands").dropDuplicates(["node"])
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """``band, node, size``: the sets of every band value that several share."""
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
     sizes = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = reliable(in_bands.join(sizes, "band"))
+    return reliable(in_bands.join(sizes, "band"))
+
+
+def _candidates(nodes: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a band, to be confirmed."""
     small = buckets.where(F.col("size") <= SMALL_BUCKET).join(nodes.drop("bands"), "node")
     one, other = (small.select("band", F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
     least = percent / 100 - SCREEN_SLACK
@@ -88,9 +102,31 @@ def _candidates(signed: DataFrame, percent: int) -> DataFrame:
     return likely.union(led).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition("a").distinct()
 
 
+def _between_components(nodes: DataFrame, buckets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs ``a, b`` from large buckets whose ends the leaders left in different components."""
+    large = buckets.where(F.col("size") > SMALL_BUCKET).join(components.withColumnRenamed("id", "node"), "node", "left")
+    large = large.select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+    parts = large.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
+    split = main.where("main.n < all").select("band", F.col("main.component").alias("main"), (F.col("all") - F.col("main.n")).alias("outside"))
+    split = reliable(large.join(split, "band")).join(nodes.drop("bands"), "node")
+
+    def block(size: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK_SETS))
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.agg(F.collect_list(F.struct("node", "component", "signature")).alias(name), F.first("size").alias("size"))
+
+    whole = packed(split.groupBy("band", block("size").alias("block")), "theirs").drop("size")
+    outside = packed(split.where("component != main").groupBy("band", block("outside").alias("part")), "ours")
+    outside = outside.withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK_SETS) - 1)))
+    least = percent / 100 - SCREEN_SLACK
+    met = outside.join(whole, ["band", "block"]).select("ours", "theirs")
+    return met.mapInArrow(lambda batches: _likely_in_blocks(batches, least), "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    pairs = reliable(pairs)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = signed.join(ends, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id")
@@ -152,6 +188,19 @@ def _screened(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
         yield _pairs(batch, (a == b).mean(axis=1) >= least if batch.num_rows else [])
 
 
+def _likely_in_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ours, theirs = (batch.column(j)[i].values for j in (0, 1))
+            (node, component), (nodes, components) = ([side.field(k).to_numpy() for k in (0, 1)] for side in (ours, theirs))
+            signatures = _matrix(theirs.field(2))
+            for at, signature in enumerate(_matrix(ours.field(2))):
+                near = (np.count_nonzero(signatures == signature, axis=1) >= least * len(signature)) & (components != component[at])
+                other = nodes[near]
+                if len(other):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(other, node[at])), pa.array(np.maximum(other, node[at]))], names=["a", "b"])
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.uint8)
 

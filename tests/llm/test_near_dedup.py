@@ -63,3 +63,17 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, 5), (5, 7), (9, 9), (7, 6)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 100 for i in range(100, 141)} | {5: 5, 6: 5, 7: 5, 9: 9}
+
+
+def test_links_that_leaders_miss_are_found(spark, monkeypatch):
+    """Without any candidate from leaders or small buckets, comparing blocks of a bucket finds all links."""
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_dedup, "_candidates", lambda nodes, buckets, percent: buckets.selectExpr("node a", "node b").limit(0))
+    rng = random.Random(5)
+    template = [f"w{i}" for i in range(200)]
+    pages = [copies(rng, template, 1, 9)[0] for _ in range(60)]
+    texts = pages + [copies(rng, page.split(), 1, 2)[0] for page in pages[:30]]
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
