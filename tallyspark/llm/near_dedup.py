@@ -13,9 +13,10 @@
    others are confirmed on their full shingle sets.
 5. Confirmed links form components.
 6. A large bucket may hold sets outside its largest component, such as pages of one
-   template.  These are compared with all sets of the bucket by signature, block by
-   block; likely pairs between components are confirmed as before.  So no link hides
-   behind the leaders, and groups of copies cost nothing more.
+   template.  These are compared with all sets of the bucket, block by block: by
+   signature, then on the full sets.  Only links between components leave a block, one
+   for each set and component, so no link hides behind the leaders and the output does
+   not grow with the square of a bucket.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ PERMUTATIONS = 65
 BAND_VALUES = 5
 SMALL_BUCKET = 24
 LEADERS = 8  # of each larger bucket
-BLOCK_SETS = 512  # compared at once where leaders left several components
+BLOCK_SHINGLES = 1 << 18  # of the sets compared at once where leaders left several components
 SCREEN_SLACK = 0.15  # over four standard deviations of a 130-value estimate
 
 _MULTIPLIERS = np.random.default_rng(20260102).integers(1, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -58,13 +59,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = reliable(docs.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, signature binary, bands array<long>"))
-    nodes = signed.where("n_shingles > 0").select("node", "signature", "bands").dropDuplicates(["node"])
+    nodes = signed.where("n_shingles > 0").select("node", "n_shingles", "signature", "bands").dropDuplicates(["node"])
     buckets = _buckets(nodes)
     links = _confirmed(reliable(_candidates(nodes, buckets, percent)), signed, docs, percent)
     components = connected_components(links)
-    missed = reliable(_between_components(nodes, buckets, components, percent))
+    missed = _between_components(nodes, buckets, components, signed, docs, percent)
     if missed.take(1):
-        components = connected_components(links.union(_confirmed(missed, signed, docs, percent)))
+        components = connected_components(links.union(missed))
     grouped = signed.select("doc_id", "node", "n_shingles").join(components.withColumnRenamed("id", "node"), "node", "left")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", F.lit("alone"))).otherwise(F.col("node"))
     grouped = grouped.withColumn("component", F.coalesce("component", alone)).drop("node")
@@ -86,7 +87,7 @@ def _buckets(nodes: DataFrame) -> DataFrame:
 
 def _candidates(nodes: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of sets that share a band, to be confirmed."""
-    small = buckets.where(F.col("size") <= SMALL_BUCKET).join(nodes.drop("bands"), "node")
+    small = buckets.where(F.col("size") <= SMALL_BUCKET).join(nodes.select("node", "signature"), "node")
     one, other = (small.select("band", F.col("node").alias(x), F.col("signature").alias(f"of_{x}")) for x in "ab")
     least = percent / 100 - SCREEN_SLACK
     met = one.join(other, "band").where("a < b").select("a", "b", "of_a", "of_b")
@@ -102,41 +103,45 @@ def _candidates(nodes: DataFrame, buckets: DataFrame, percent: int) -> DataFrame
     return likely.union(led).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).repartition("a").distinct()
 
 
-def _between_components(nodes: DataFrame, buckets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs ``a, b`` from large buckets whose ends the leaders left in different components."""
+def _between_components(nodes: DataFrame, buckets: DataFrame, components: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` inside large buckets whose ends the leaders left in different components."""
     large = buckets.where(F.col("size") > SMALL_BUCKET).join(components.withColumnRenamed("id", "node"), "node", "left")
-    large = large.select("band", "node", "size", F.coalesce("component", "node").alias("component"))
-    parts = large.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
-    split = main.where("main.n < all").select("band", F.col("main.component").alias("main"), (F.col("all") - F.col("main.n")).alias("outside"))
-    split = reliable(large.join(split, "band")).join(nodes.drop("bands"), "node")
+    large = large.join(nodes.select("node", "n_shingles"), "node").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    parts = large.groupBy("band", "component").agg(F.sum("n_shingles").alias("n"))
+    main = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("whole"))
+    main = main.where("main.n < whole").select("band", F.col("main.component").alias("main"), "whole", (F.col("whole") - F.col("main.n")).alias("outside"))
+    split = reliable(large.join(main, "band"))
+    sets = _shingles_of(split.select("node").distinct(), signed, docs)
+    full = split.join(nodes.drop("n_shingles").join(sets, "node"), "node")
 
-    def block(size: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK_SETS))
+    def blocks(shingles: str) -> Column:
+        return F.ceil(F.col(shingles) / BLOCK_SHINGLES)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.collect_list(F.struct("node", "component", "signature")).alias(name), F.first("size").alias("size"))
-
-    whole = packed(split.groupBy("band", block("size").alias("block")), "theirs").drop("size")
-    outside = packed(split.where("component != main").groupBy("band", block("outside").alias("part")), "ours")
-    outside = outside.withColumn("block", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / BLOCK_SETS) - 1)))
-    least = percent / 100 - SCREEN_SLACK
-    met = outside.join(whole, ["band", "block"]).select("ours", "theirs")
-    return met.mapInArrow(lambda batches: _likely_in_blocks(batches, least), "a long, b long").distinct()
+    members = F.collect_list(F.struct("node", "component", "signature", "bands", "shingles"))
+    theirs = full.groupBy("band", F.pmod(F.xxhash64("node"), blocks("whole")).alias("block")).agg(members.alias("theirs"))
+    ours = full.where("component != main").groupBy("band", "whole", F.pmod(F.xxhash64("node"), blocks("outside")).alias("part")).agg(members.alias("ours"))
+    ours = ours.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks("whole") - 1)))
+    met = ours.join(theirs, ["band", "block"]).select("band", "ours", "theirs")
+    return reliable(met.mapInArrow(lambda batches: _linked_in_blocks(batches, percent), "a long, b long"))
 
 
 def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = signed.join(ends, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id")
-    sets = reliable(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+    sets = _shingles_of(ends, signed, docs)
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(first, "a").join(second, "b").select("a", "b", "of_a", "of_b")
     return reliable(both.mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"))
 
 
+def _shingles_of(wanted: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles``: the whole shingle sets of the ``wanted`` nodes, made from one document of each."""
+    holders = signed.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
+    texts = docs.join(holders.select("doc_id").distinct(), "doc_id")
+    return reliable(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
+
+
 def _nodes(sets: ShingleSets) -> np.ndarray:
     """One number for each shingle set, whatever document holds it."""
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes), dtype=np.uint64)))
@@ -188,17 +193,37 @@ def _screened(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
         yield _pairs(batch, (a == b).mean(axis=1) >= least if batch.num_rows else [])
 
 
-def _likely_in_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _linked_in_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between two blocks of sets; a pair is compared only under the first band that it shares."""
+    least = percent / 100 - SCREEN_SLACK
     for batch in batches:
         for i in range(batch.num_rows):
-            ours, theirs = (batch.column(j)[i].values for j in (0, 1))
-            (node, component), (nodes, components) = ([side.field(k).to_numpy() for k in (0, 1)] for side in (ours, theirs))
-            signatures = _matrix(theirs.field(2))
-            for at, signature in enumerate(_matrix(ours.field(2))):
-                near = (np.count_nonzero(signatures == signature, axis=1) >= least * len(signature)) & (components != component[at])
-                other = nodes[near]
-                if len(other):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(other, node[at])), pa.array(np.maximum(other, node[at]))], names=["a", "b"])
+            band = batch.column(0)[i].as_py()
+            ours, theirs = (_Block(batch.column(j)[i].values) for j in (1, 2))
+            for at, shingles in enumerate(ours.shingles):
+                likely = np.count_nonzero(theirs.signatures == ours.signatures[at], axis=1) >= least * theirs.signatures.shape[1]
+                near = np.flatnonzero(likely & (theirs.components != ours.components[at]))
+                near = near[ours.bands[at][(theirs.bands[near] == ours.bands[at]).argmax(axis=1)] == band]
+                if not len(near):
+                    continue
+                others = [theirs.shingles[k] for k in near]
+                sizes = np.array([len(other) for other in others])
+                joined, own = np.concatenate(others), np.sort(shingles)
+                found = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+                near = near[100 * both >= percent * (len(own) + sizes - both)]
+                near = near[np.unique(theirs.components[near], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), ours.nodes[at])), pa.array(theirs.nodes[near])], names=["a", "b"])
+
+
+class _Block:
+    """Sets packed as one list of structs."""
+
+    def __init__(self, rows: pa.StructArray):
+        self.nodes, self.components = (rows.field(k).to_numpy() for k in (0, 1))
+        self.signatures = _matrix(rows.field(2))
+        self.bands = rows.field(3).flatten().to_numpy().reshape(len(rows), -1)
+        self.shingles = [np.frombuffer(value.as_buffer(), dtype=np.uint64) for value in rows.field(4)]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

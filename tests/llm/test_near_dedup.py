@@ -68,7 +68,7 @@ def test_components_of_a_long_chain(spark):
 def test_links_that_leaders_miss_are_found(spark, monkeypatch):
     """Without any candidate from leaders or small buckets, comparing blocks of a bucket finds all links."""
     monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 1)
-    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3000)
     monkeypatch.setattr(near_dedup, "_candidates", lambda nodes, buckets, percent: buckets.selectExpr("node a", "node b").limit(0))
     rng = random.Random(5)
     template = [f"w{i}" for i in range(200)]
