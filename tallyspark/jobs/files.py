@@ -26,6 +26,7 @@ from tallyspark.workspace import new_work_path
 LEFT, RIGHT = "left", "right"
 PAYMENTS = DatasetSpec("payments", ",", True)
 RATES_FEED = DatasetSpec("rates_feed", ";", False)
+NUMBER_FIELD = r"(^|[^\w.+-])[+-]?[0-9]+(\.[0-9]+)?($|[^\w.])"  # a number between any separators
 
 
 def read_file_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -115,9 +116,9 @@ def ignored_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unkeyed_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose number of occurrences differs between the roots, per dataset.
 
-    A dataset counts as having headers when it has at least two part files
-    on some root and every part file starts with the same line; those first
-    lines are then not data.
+    A dataset counts as having headers when every part file starts with the
+    same line and none of that line's fields is a number; those first lines
+    are then not data.
     """
     lines, _ = read_file_tables(spark, tables_dir)
     parts = lines.where(is_part_file(F.col("file_name")))
@@ -125,8 +126,9 @@ def unkeyed_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("root") == LEFT, F.col("file_name"))).alias("_lf"),
         F.count_distinct(F.when(F.col("root") == RIGHT, F.col("file_name"))).alias("_rf"),
         F.count_distinct(F.when(F.col("line_no") == 1, F.col("line"))).alias("_firsts"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_first"),
     ).where((F.col("_lf") > 0) & (F.col("_rf") > 0)).select(
-        "dataset", ((F.col("_firsts") == 1) & (F.greatest("_lf", "_rf") >= 2)).alias("_header"))
+        "dataset", ((F.col("_firsts") == 1) & ~F.col("_first").rlike(NUMBER_FIELD)).alias("_header"))
     data = parts.join(F.broadcast(roots), "dataset").where(
         (F.col("line") != "") & ~(F.col("_header") & (F.col("line_no") == 1)))
     counts = data.groupBy("dataset", "line").agg(
@@ -141,11 +143,19 @@ def _payments(spark: SparkSession, tables_dir: str):
 
 
 def reconcile_file_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Differing cells and one-sided keys of the payments dataset, also written as reports."""
-    rows = _payments(spark, tables_dir).comparison.report_rows()
+    """Differing cells and one-sided keys of the payments dataset.
+
+    Also written as reports of their own: ``mismatches``, ``left_only`` and
+    ``right_only`` beside the table of all ``findings``.
+    """
+    comparison = _payments(spark, tables_dir).comparison
     out = new_work_path(spark, "reconcile-payments")
-    write_parquet(rows, path_join(out, "findings"))
-    return spark.read.parquet(path_join(out, "findings"))
+    write_parquet(comparison.report_rows(), path_join(out, "findings"))
+    findings = spark.read.parquet(path_join(out, "findings"))
+    write_parquet(findings.where("kind = 'CELL'").drop("kind"), path_join(out, "mismatches"))
+    for kind in ("LEFT_ONLY", "RIGHT_ONLY"):
+        write_parquet(findings.where(F.col("kind") == kind).select(*comparison.keys, "occurrence"), path_join(out, kind.lower()))
+    return findings
 
 
 def diff_mixed_type_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
