@@ -21,7 +21,7 @@ from tallyspark.sinks.reports import path_join, write_parquet
 from tallyspark.sources import manifest as mf
 from tallyspark.sources.delimited import DatasetSpec, read_dataset
 from tallyspark.sources.lines import is_part_file
-from tallyspark.workspace import new_work_path
+from tallyspark.workspace import new_work_path, reliable
 
 LEFT, RIGHT = "left", "right"
 PAYMENTS = DatasetSpec("payments", ",", True)
@@ -75,9 +75,19 @@ def scan_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The malformed lines of every valid dataset, kept instead of silently dropped."""
+    """The malformed lines of every valid dataset, kept instead of silently dropped.
+
+    Written as table ``quarantine``, beside ``good_lines`` (the lines that stay)
+    and ``counts`` (both numbers per root and dataset).
+    """
     lines, m = read_file_tables(spark, tables_dir)
-    return linechecks.quarantine(lines, _valid_specs(lines, m))
+    specs = reliable(_valid_specs(lines, m))
+    out = new_work_path(spark, "quarantine")
+    write_parquet(linechecks.quarantine(lines, specs), path_join(out, "quarantine"))
+    good = linechecks.checked_lines(lines, specs).where("good").select("root", "dataset", "file_name", "line_no", "line")
+    write_parquet(good, path_join(out, "good_lines"))
+    write_parquet(linechecks.good_and_malformed(lines, specs), path_join(out, "counts"))
+    return spark.read.parquet(path_join(out, "quarantine"))
 
 
 def file_row_counts_compare(spark: SparkSession, tables_dir: str) -> DataFrame:

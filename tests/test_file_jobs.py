@@ -6,11 +6,11 @@ import tempfile
 from tallyspark.jobs import files
 
 
-def _tables(spark, rows):
+def _tables(spark, rows, entries=()):
     folder = tempfile.mkdtemp(prefix="file-jobs-")
     spark.createDataFrame(rows, "root string, dataset string, file_name string, line_no int, line string").write.parquet(
         os.path.join(folder, "file_lines.parquet"))
-    spark.createDataFrame([(1, "keys~dataset~delimiter~header")], "line_no int, line string").write.parquet(
+    spark.createDataFrame(list(enumerate(["keys~dataset~delimiter~header", *entries], 1)), "line_no int, line string").write.parquet(
         os.path.join(folder, "manifest_lines.parquet"))
     return folder
 
@@ -36,3 +36,15 @@ def test_reconciled_payments_are_written_as_separate_reports(spark, monkeypatch)
     assert sorted((r.kind, r.payment_ref) for r in findings.collect()) == [("CELL", "a"), ("LEFT_ONLY", "b"), ("RIGHT_ONLY", "c")]
     read = {name: [r.payment_ref for r in spark.read.parquet(f"{out}/{name}").collect()] for name in ("mismatches", "left_only", "right_only")}
     assert read == {"mismatches": ["a"], "left_only": ["b"], "right_only": ["c"]}
+
+
+def test_quarantine_keeps_good_lines_and_counts(spark, monkeypatch):
+    out = os.path.join(tempfile.mkdtemp(prefix="file-jobs-"), "run")
+    monkeypatch.setattr(files, "new_work_path", lambda *_: out)
+    rows = [("left", "people", "part-0", i, line) for i, line in enumerate(["id,name", "1,Ann", "2,Bo,extra", ""], 1)]
+    rows.append(("right", "people", "part-0", 1, "id,name"))
+    got = files.quarantine_malformed_lines(spark, _tables(spark, rows, ["id~people~,~true"]))
+    assert [(r.root, r.line_no, r.line, r.field_count) for r in got.collect()] == [("left", 3, "2,Bo,extra", 3)]
+    assert [r.line for r in spark.read.parquet(f"{out}/good_lines").collect()] == ["1,Ann"]
+    counts = spark.read.parquet(f"{out}/counts").select("root", "good_rows", "malformed_lines")
+    assert sorted(map(tuple, counts.collect())) == [("left", 1, 1), ("right", 0, 0)]
