@@ -1,9 +1,8 @@
 """Per-type cell comparison rules as Spark column expressions.
 
 Every rule takes the left and right cell of one row pair and returns a
-boolean column that is true when the cell *differs*.  All rules run as
-built-in expressions inside whole-stage code generation; none needs a
-Python UDF.
+boolean column that is true when the cell *differs*.  All rules are built-in
+expressions; none needs a Python UDF.
 
 Rules:
 

@@ -3,7 +3,7 @@
 :class:`Comparison` wraps a :class:`~tallyspark.operators.align.KeyAlignment`
 and derives every report from it with column expressions only: per-cell
 flags, the long list of differing cells (one ``explode`` of a filtered
-array of structs, fused into the same code-generated stage as the rules),
+array of structs),
 changed rows, one-sided rows and the summary row.
 """
 
