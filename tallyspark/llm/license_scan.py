@@ -8,6 +8,8 @@ the text has them in that order, whatever stands between.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ SENTENCES = {
     "mit-grant": [
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
         "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
-        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
     ],
+    "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
     "as-is": ['THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.'],
     "gpl-3-short": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
     "gpl-2-short": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
@@ -54,7 +56,7 @@ RULES = [
     ("Apache-2.0", ["apache-2-short"]),
     ("Apache-2.0", ["apache-2-grant", "apache-2-copy"]),
     ("MIT", ["mit-short"]),
-    ("MIT", ["mit-grant", "as-is"]),
+    ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("GPL-3.0-only", ["gpl-3-short"]),
     ("GPL-2.0-only", ["gpl-2-short"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later", "gpl-no-warranty"]),
@@ -70,7 +72,11 @@ RULES = [
     ("All-Rights-Reserved", ["reserved"]),
 ]
 
-SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
+# A stop or colon inside a known wording ends no sentence, and an SPDX tag always starts one.
+SENTENCE_END = (
+    r"(?i)(?<=[.!?:])(?<!\bSPDX-License-Identifier:)(?<!\bis free software:)(?!(?<=\bv\.)\s+\d)\s+"
+    r"|\n\s*\n|(?=\bSPDX-License-Identifier:)"
+)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -108,15 +114,8 @@ def _with_lines(sentence: Column) -> Column:
 
 
 def _identifiers() -> dict[str, str]:
-    """Normalised sentence parts, cut as texts are, to identifiers."""
-    import re
-
-    found = {}
-    for name, wordings in SENTENCES.items():
-        for wording in wordings:
-            last = re.split(SENTENCE_END, wording)[-1]
-            found[" ".join(re.findall(r"[^\W_]+", last.lower()))] = name
-    return found
+    """Whole normalised wordings to identifiers."""
+    return {" ".join(re.findall(r"[^\W_]+", wording.lower())): name for name, wordings in SENTENCES.items() for wording in wordings}
 
 
 def _pattern(rule: list[str]) -> str:

@@ -20,7 +20,7 @@ def test_rules_need_their_sentences_in_order(spark):
         None,
         "",
         "ALL RIGHTS  RESERVED",
-        SENTENCES["mit-grant"][0] + "\n\n" + SENTENCES["as-is"][0],
+        SENTENCES["mit-grant"][0] + " " + SENTENCES["mit-notice"][0] + "\n\n" + SENTENCES["as-is"][0],
         " ".join(SENTENCES[name][0] for name in ("bsd-grant", "bsd-source", "bsd-names")),
         " ".join(SENTENCES[name][0] for name in ("bsd-grant", "bsd-source")),
     )
@@ -37,6 +37,19 @@ def test_rules_need_their_sentences_in_order(spark):
     assert got[2][1] == ["apache-2-copy", "apache-2-grant"]
 
 
+def test_only_whole_wordings_count(spark):
+    parts = ["Mit.", "Version: 2.0", "Er kam.\nMit.\nSie ging. 2.0. Apache-2.0", "You can v. 2.0.", "Verein e. V. All rights reserved."]
+    tags = ["/* Copyright Ada SPDX-License-Identifier: MIT */", "import os\n# SPDX-License-Identifier: MPL-2.0\nimport re"]
+    got = licenses(spark, *parts, *tags)
+    assert {k: v[0] for k, v in got.items()} == {4: ["All-Rights-Reserved"], 5: ["MIT"], 6: ["MPL-2.0"]}
+
+
+def test_every_known_wording_is_found(spark):
+    known = [(name, wording) for name, wordings in SENTENCES.items() for wording in wordings]
+    got = licenses(spark, *(f"Before.  {wording}\n\nAfter" for _, wording in known))
+    assert [got[i][1] for i in range(len(known))] == [[name] for name, _ in known]
+
+
 def test_repeated_rows_and_empty_table(spark):
     row = (None, "All rights reserved.", None, 1)
     assert len(scan_licenses(spark.createDataFrame([row, row], SCHEMA)).collect()) == 2
