@@ -23,6 +23,7 @@ from tallyspark.llm.suffix_dedup import remove_earlier_strings
 from tallyspark.workspace import new_work_path
 
 SOURCE_WEIGHTS = [3, 1, 2]
+NEAR_PERCENT = 80  # similarity from which documents are near duplicates
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_duplicate_groups(docs).where("kept"))
+    return _only(docs, near_duplicate_groups(docs, NEAR_PERCENT).where("kept"))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

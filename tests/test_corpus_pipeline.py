@@ -1,0 +1,18 @@
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def documents(spark, *rows):
+    return spark.createDataFrame([(doc_id, text, "en", "web", len(text or "")) for doc_id, text in rows], SCHEMA)
+
+
+def words(name, n):
+    return [f"{name}{i}" for i in range(n)]
+
+
+def test_near_copies_from_80_percent_on_go(spark):
+    text = words("w", 104)  # 100 shingles
+    near, far = text[:-10] + words("y", 10), text[:-24] + words("z", 24)  # share 90 of 110 and 76 of 124
+    got = corpus_pipeline.without_near_copies(spark, documents(spark, (1, " ".join(text)), (2, " ".join(near)), (3, " ".join(far))), "")
+    assert sorted(r["doc_id"] for r in got.collect()) == [1, 3]
