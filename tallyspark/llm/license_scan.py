@@ -1,7 +1,7 @@
 """Recognise licences in texts by their sentences.
 
-A text is cut into sentences, also where a sentence runs over line breaks, and
-each is normalised to lower-case letters and digits.  Known licence sentences have
+A text is cut into sentences, also where a sentence runs over line breaks or the
+lines of a source-code comment, and each is normalised to lower-case letters and digits.  Known licence sentences have
 an identifier.  A licence rule is an ordered list of identifiers; it applies where
 the text has them in that order, whatever stands between.
 """
@@ -77,6 +77,8 @@ SENTENCE_END = (
     r"(?i)(?<=[.!?:])(?<!\bSPDX-License-Identifier:)(?<!\bis free software:)(?!(?<=\bv\.)\s+\d)\s+"
     r"|\n\s*\n|(?=\bSPDX-License-Identifier:)"
 )
+# Marks at the start of a line, as comments in source code have them.
+LINE_MARKS = r"(?im)^[^\p{L}\p{N}\n]*+(?:(?:dnl|rem)\b[^\p{L}\p{N}\n]*+)?"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     each have one.
     """
     known = F.create_map(*(F.lit(x) for pair in _identifiers().items() for x in pair))
-    parts = F.flatten(F.transform(F.split("text", SENTENCE_END), _with_lines))
+    parts = F.flatten(F.transform(F.split(F.regexp_replace("text", LINE_MARKS, ""), SENTENCE_END), _with_lines))
     found = F.filter(F.transform(parts, lambda part: known[normalised(part)]), lambda name: name.isNotNull())
     rows = docs.select("doc_id", found.alias("sentences")).where(F.size("sentences") > 0)
     sequence = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))

@@ -50,6 +50,20 @@ def test_every_known_wording_is_found(spark):
     assert [got[i][1] for i in range(len(known))] == [[name] for name, _ in known]
 
 
+def test_notices_in_source_code_comments(spark):
+    header = [
+        "Copyright 2020 Ada",
+        "",
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        "you may not use this file except in compliance with the License.",
+        "You may obtain a copy of the License at",
+        "",
+        "    http://www.apache.org/licenses/LICENSE-2.0",
+    ]
+    texts = [start + "\n".join(mark + line for line in header) + end for start, mark, end in (("/*\n", " * ", "\n */\nint x;"), ("", "#", "\nx = 1"), ("", "// ", ""), ("", "dnl ", ""))]
+    assert [licenses(spark, *texts).get(i) for i in range(len(texts))] == [(["Apache-2.0"], ["apache-2-grant", "apache-2-copy"])] * len(texts)
+
+
 def test_repeated_rows_and_empty_table(spark):
     row = (None, "All rights reserved.", None, 1)
     assert len(scan_licenses(spark.createDataFrame([row, row], SCHEMA)).collect()) == 2
