@@ -20,7 +20,7 @@ from tallyspark.llm.line_quality import quality_scores
 from tallyspark.llm.mixing import mix_sources, taken_rows
 from tallyspark.llm.near_dedup import near_duplicate_groups
 from tallyspark.llm.suffix_dedup import remove_earlier_strings
-from tallyspark.workspace import new_work_path
+from tallyspark.workspace import new_work_path, reliable
 
 SOURCE_WEIGHTS = [3, 1, 2]
 NEAR_PERCENT = 80  # similarity from which documents are near duplicates
@@ -28,33 +28,43 @@ NEAR_PERCENT = 80  # similarity from which documents are near duplicates
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return _only(docs, scores.where("predicted = 1"))
+    rows = _keyed(docs)
+    scores = quality_scores(_by_key(rows), spark.read.parquet(f"{sf_dir}/labels.parquet"), spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    accepted = scores.where("predicted = 1").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(accepted, "row", "left_semi").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _only(docs, near_duplicate_groups(docs, NEAR_PERCENT).where("kept"))
+    """One document of each group of near duplicates, that with the smallest ``doc_id``."""
+    rows = _distinct(docs)
+    groups = near_duplicate_groups(_by_key(rows), NEAR_PERCENT).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings that occurred earlier; characters cut in half go too."""
-    kept = remove_earlier_strings(docs).where("n_removed > 0")
-    kept = kept.select(F.col("doc_id").alias("cut_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("rest"))
-    rows = docs.join(kept, F.col("doc_id") == F.col("cut_id"), "left")
-    changed = rows.withColumn("text", F.when(F.col("cut_id").isNotNull(), F.col("rest")).otherwise(F.col("text")))
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
+    rows = docs.select("doc_id", "text", F.struct(others, F.col("text").isNotNull().alias("has_text")).alias("row"))
+    whole = F.col("kept").cast("string")
+    cut = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", "")).otherwise(whole)
+    kept = remove_earlier_strings(rows, carried="row").select("row.others.*", F.when(F.col("row.has_text"), cut).alias("text"))
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    found = contained_items(_by_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions their sources should have; some are repeated, some left out."""
-    return taken_rows(docs, mix_sources(docs, SOURCE_WEIGHTS))
+    rows = _distinct(docs).withColumnRenamed("doc_id", "own_id").withColumnRenamed("row", "doc_id")
+    taken = taken_rows(rows, mix_sources(rows, SOURCE_WEIGHTS))
+    return taken.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
 
 
 STAGES = [
@@ -76,7 +86,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among those of ``chosen``; one row for each id."""
-    kept = chosen.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key ``row`` made of ``doc_id`` and text, as rows with different texts may share a ``doc_id``."""
+    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows as ``doc_id, text``, with the key in place of the ``doc_id``."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _distinct(docs: DataFrame) -> DataFrame:
+    """Keyed rows, one for each ``doc_id`` and text; only repeated rows are shuffled."""
+    rows = _keyed(docs)
+    repeated = reliable(rows.groupBy("row").count().where("count > 1").select("row"))
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, "row", "left_anti").unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))

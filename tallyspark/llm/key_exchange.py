@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 PACKED = "chunk long, block long, keys binary"
 
 
-def deal_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
-    """``doc_id, text, chunk`` and the total text bytes; rows with one doc_id share a chunk."""
-    docs = docs.select("doc_id", "text")
+def deal_chunks(docs: DataFrame, chunk_bytes: int, *carried: str) -> tuple[DataFrame, int]:
+    """``doc_id, text``, the ``carried`` columns, ``chunk``, and the total text bytes; rows with one doc_id share a chunk."""
+    docs = docs.select("doc_id", "text", *carried)
     total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
     return docs.withColumn("chunk", chunk_of("doc_id", chunk_count(total, chunk_bytes))), total
 

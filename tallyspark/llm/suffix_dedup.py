@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspark.llm.hashing import Texts, anchors, byte_hasher, covered, text_slices, window_room
 from tallyspark.llm.key_exchange import PACKED, KeyBlocks, chunk_count, contains, deal_chunks
@@ -38,7 +39,7 @@ REPEATS = "chunk long, doc long, doc_id long, start long, stop long, edge binary
 KEPT_COLUMNS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 
 
-def remove_earlier_strings(docs: DataFrame, length: int = 100, with_bytes: bool = True) -> DataFrame:
+def remove_earlier_strings(docs: DataFrame, length: int = 100, with_bytes: bool = True, carried: str | None = None) -> DataFrame:
     """Drop every byte inside a ``length``-byte string that also starts earlier.
 
     Needs columns ``doc_id`` and ``text``; others are ignored.  Texts are UTF-8
@@ -49,9 +50,12 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, with_bytes: bool
 
     One row per input row: ``doc_id, n_bytes, n_removed, n_spans`` (maximal
     removed runs), ``kept, kept_sha256``.  ``kept`` is null unless
-    ``with_bytes``.  Null and empty texts have no bytes.
+    ``with_bytes``.  Null and empty texts have no bytes.  A ``carried`` column of
+    ``docs`` follows, with the value of the same input row.
     """
-    chunks, total = deal_chunks(docs, CHUNK_BYTES)
+    extra = [carried] if carried else []
+    chunks, total = deal_chunks(docs, CHUNK_BYTES, *extra)
+    columns = StructType([*StructType.fromDDL(KEPT_COLUMNS), *(docs.schema[name] for name in extra)])
     keys = KeyBlocks(chunk_count(total, 4 * CHUNK_BYTES), 32)
     by_chunk = chunks.groupBy("chunk")
 
@@ -70,7 +74,10 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, with_bytes: bool
         table = _in_order(table)
         gone = _Removed(repeats)
         rows = [row for spans in _spans(table, length) for row in spans.kept(gone, table, with_bytes)]
-        return pa.Table.from_pylist(rows, schema=_KEPT)
+        kept = pa.Table.from_pylist(rows, schema=_KEPT)
+        for name in extra:
+            kept = kept.append_column(name, table[name])
+        return kept
 
     asked = by_chunk.applyInArrow(send_anchors, PACKED).groupBy("block").applyInArrow(lambda rows: keys.merge(rows), PACKED)
     ranges = by_chunk.cogroup(asked.groupBy("chunk")).applyInArrow(suffixes, SUFFIXES)
@@ -80,7 +87,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 100, with_bytes: bool
     # One bucket sends a window once, so a window has at most one row per bucket here.
     across = found.where("edge is not null").withColumn("nth", F.row_number().over(Window.partitionBy("edge").orderBy("doc_id", "doc", "start")))
     repeats = inside.union(across.where("nth > 1").drop("edge", "nth"))
-    return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(rewrite, KEPT_COLUMNS)
+    return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(rewrite, columns)
 
 
 def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

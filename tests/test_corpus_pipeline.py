@@ -16,3 +16,20 @@ def test_near_copies_from_80_percent_on_go(spark):
     near, far = text[:-10] + words("y", 10), text[:-24] + words("z", 24)  # share 90 of 110 and 76 of 124
     got = corpus_pipeline.without_near_copies(spark, documents(spark, (1, " ".join(text)), (2, " ".join(near)), (3, " ".join(far))), "")
     assert sorted(r["doc_id"] for r in got.collect()) == [1, 3]
+
+
+def test_rows_that_share_an_id_keep_their_text_once(spark, tmp_path):
+    one, other, third = (" ".join(words(name, 60)) for name in "abc")
+    docs = documents(spark, (1, one), (1, one), (1, one), (1, other), (0, other + " end"), (None, third), (None, third), (2, None))
+    near = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(((r["doc_id"], r["text"]) for r in near.collect()), key=str) == sorted([(1, one), (0, other + " end"), (None, third), (2, None)], key=str)
+    cut = corpus_pipeline.without_repeated_strings(spark, docs, "").collect()
+    assert len(cut) == 8
+    assert sorted(r["text"] for r in cut if r["text"]) == sorted([one, other + " end", third])
+    assert [r["text"] for r in cut if r["doc_id"] == 2] == [None]
+    spark.createDataFrame([(7, one)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["text"] or "" for r in clean)) == sorted(["", other, other + " end", third, third])
+    assert all(r["n_chars"] == len(r["text"] or "") for r in corpus_pipeline.mixed(spark, docs, "").collect())
+    taken = [r["text"] for r in corpus_pipeline.mixed(spark, docs, "").collect()]
+    assert {taken.count(text) for text in (one, third)} <= {1, 2}
