@@ -36,7 +36,9 @@ def nearest_by_product(queries: DataFrame, vectors: DataFrame, k: int = 20) -> D
     others are ignored.  A candidate with the query's own ``vec_id`` is left out.
     Ties go to the smaller ``vec_id``.  Vectors take no part if they are null,
     empty, zero, hold a null or non-finite number, have no ``vec_id``, or differ
-    in length from most.  Repeated rows count once for each.
+    in length from most.  Repeated candidates count once for each.  Each query id
+    has one list, however many rows it has; if their vectors differ, a candidate
+    counts by its largest product with any of them.
 
     Columns: ``query_id, rank`` (from 1), ``vec_id, score`` (the product of the
     original vectors, in double precision).
@@ -92,7 +94,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa
         for row in range(batch.num_rows):
             query_ids, ids = (np.frombuffer(batch.column(c)[row].as_buffer(), dtype=np.int64) for c in (0, 2))
             queries, vectors = (np.frombuffer(batch.column(c)[row].as_buffer()).reshape(-1, width) for c in (1, 3))
-            found = _tile(query_ids, queries, ids, vectors, k)
+            query_ids, found = _tile(query_ids, queries, ids, vectors, k)
             offsets = np.concatenate(([0], np.cumsum([len(x[0]) for x in found]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -104,8 +106,11 @@ def _tiles(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa
             )
 
 
-def _tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each query's ``k`` best candidates of the tile, best first."""
+def _tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct query ids, and the ``k`` best candidates of the tile for each, best first.
+
+    Rows of one query id are neighbours, and all are in the same block.
+    """
     small_q, scale_q, sum_q = _quantised(queries)
     small_v, scale_v, sum_v = _quantised(vectors)
     # Sums of 8-bit products are whole numbers, exact in 32-bit floats up to 1,000 dimensions.
@@ -116,17 +121,24 @@ def _tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors:
     own = query_ids[:, None] == ids
     lower = np.where(own, -np.inf, about - error)
     least = np.partition(lower, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+    new = np.append(True, query_ids[1:] != query_ids[:-1])
     out = []
     for row, survive in enumerate((about + error >= least[:, None]) & ~own):
         near = np.flatnonzero(survive)
         score = (vectors[near] * queries[row]).sum(axis=1)
+        if not new[row]:
+            near, score = (np.concatenate(both) for both in zip(out.pop(), (near, score)))
+            order = np.lexsort((-score, near))
+            near, score = near[order], score[order]
+            near, best = np.unique(near, return_index=True)
+            score = score[best]
         order = np.lexsort((ids[near], -score))[:k]
-        out.append((ids[near][order], score[order]))
-    return out
+        out.append((near[order], score[order]))
+    return query_ids[new], [(ids[near], score) for near, score in out]
 
 
 def _merged(lists: pa.Table, k: int) -> pa.Table:
-    """Merge the tiles' sorted lists of one query; a query row that occurs n times sent each list n times."""
+    """Merge the tiles' sorted lists of one query."""
     parts = sorted(zip(lists["vec_ids"].to_pylist(), lists["scores"].to_pylist()))
     merged = heapq.merge(*([(-s, v) for v, s in zip(ids, scores)] for ids, scores in parts))
     best = [pair for pair, _ in zip(merged, range(k))]
