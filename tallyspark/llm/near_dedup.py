@@ -57,8 +57,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``component_id``).  A null ``doc_id`` is never the smallest; its row is kept
     only if nothing is linked with it.
     """
-    docs = docs.select("doc_id", "text")
-    signed = reliable(docs.mapInArrow(_signatures, "doc_id long, node long, n_shingles long, signature binary, bands array<long>"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    signed = reliable(docs.mapInArrow(_signatures, "doc_id long, row long, node long, n_shingles long, signature binary, bands array<long>"))
     nodes = signed.where("n_shingles > 0").select("node", "n_shingles", "signature", "bands").dropDuplicates(["node"])
     buckets = _buckets(nodes)
     links = _confirmed(reliable(_candidates(nodes, buckets, percent)), signed, docs, percent)
@@ -137,8 +137,8 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: in
 
 def _shingles_of(wanted: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, shingles``: the whole shingle sets of the ``wanted`` nodes, made from one document of each."""
-    holders = signed.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("doc_id", ignorenulls=True).alias("doc_id"))
-    texts = docs.join(holders.select("doc_id").distinct(), "doc_id")
+    holders = signed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    texts = docs.join(holders.select("row").distinct(), "row").select("doc_id", "text")
     return reliable(texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]))
 
 
@@ -170,12 +170,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(sets.texts.first, n),
+                    batch.column(2).slice(sets.texts.first, n),
                     pa.array(_nodes(sets)),
                     pa.array(sizes.astype(np.int64)),
                     pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(n + 1, dtype=np.int32) * values.shape[1]), pa.py_buffer(signature)]),
                     pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64))),
                 ],
-                names=["doc_id", "node", "n_shingles", "signature", "bands"],
+                names=["doc_id", "row", "node", "n_shingles", "signature", "bands"],
             )
 
 

@@ -59,6 +59,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_near_copy_without_an_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), None, 1), (None, " ".join(words[:-1] + ["x"]), None, 1)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 96, 1, True), (None, 96, 1, False)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, 5), (5, 7), (9, 9), (7, 6)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
