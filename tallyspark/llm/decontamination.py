@@ -9,7 +9,8 @@ document holds.  The search works as follows:
    the smallest hash of each bin (one-permutation MinHash).  A shared shingle so
    stays in the signature with a chance of 97 %, however long the document.
 2. Items get a signature for every partition.  A document that shares a bin value
-   with an item is a candidate.
+   with an item is a candidate.  Items that may share only a few shingles are
+   looked up by all shingles of the document.
 3. Candidates are confirmed by exact containment on the full shingle sets.
 
 Items go to the tasks in blocks of bounded size, and each block is held against
@@ -26,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.key_exchange import contains
 from tallyspark.llm.shingles import ShingleSets, shingle_sets
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 8 << 20  # text of one block of items
 SPARE_BITS = 4
+SURE_SHARED = 6  # so many shared shingles all miss the signature once in a billion
 
 PAIRS = "doc_id long, item_id long, shared long, item_shingles long, containment double"
 
@@ -52,7 +55,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = _ItemIndex(rows)
+        index = _ItemIndex(rows, containment)
         found.append(docs.mapInArrow(lambda batches, index=index: _search(batches, index, containment), PAIRS))
     return reduce(DataFrame.union, found)
 
@@ -65,7 +68,7 @@ def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 class _ItemIndex:
     """The shingles of some items, and which of them are bin minima for each number of bins."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, containment: float):
         parts = [parts for parts in shingle_sets(rows["text"], SHINGLE_WORDS)]
         sets = [part.of(i) for part in parts for i in range(len(part.texts))]
         self.ids = rows["item_id"].to_pylist()
@@ -78,6 +81,8 @@ class _ItemIndex:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.least = hashes[order], owner[order], least[order]
         self.sets = sets
+        self.few = (containment * self.sizes < SURE_SHARED)[self.owner]
+        self.few_hashes = self.hashes[self.few]
 
 
 def _minima(hashes: np.ndarray, owner: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -106,14 +111,14 @@ def _confirmed(sets: ShingleSets, index: _ItemIndex) -> Iterator[tuple[int, int,
     sizes = np.diff(sets.bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     bits = np.minimum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) + SPARE_BITS, 63)[doc]
-    kept = np.flatnonzero(_minima(sets.hashes, doc, bits))
+    kept = np.flatnonzero(_minima(sets.hashes, doc, bits) | contains(index.few_hashes, sets.hashes))
     low = np.searchsorted(index.hashes, sets.hashes[kept], side="left")
     hit = np.flatnonzero(index.hashes[np.minimum(low, len(index.hashes) - 1)] == sets.hashes[kept])
     kept, low = kept[hit], low[hit]
     times = np.searchsorted(index.hashes, sets.hashes[kept], side="right") - low
     entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
     kept = np.repeat(kept, times)
-    both = (index.least[entry] >> bits[kept].astype(np.uint64)) & np.uint64(1) == 1
+    both = index.few[entry] | ((index.least[entry] >> bits[kept].astype(np.uint64)) & np.uint64(1) == 1)
     pairs = np.unique(doc[kept[both]] * len(index.sizes) + index.owner[entry[both]])
     for pair in pairs.tolist():
         document, item = divmod(pair, len(index.sizes))

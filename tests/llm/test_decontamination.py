@@ -37,6 +37,14 @@ def test_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_short_items_are_found_in_every_document(spark):
+    rng = random.Random(6)
+    docs = [(i, " ".join([f"w{rng.randrange(10**6)}" for _ in range(1000)] + ["five", "words", "make", "one", "shingle"]), None, 1) for i in range(400)]
+    items = spark.createDataFrame([(1, "Five words make one shingle")], "item_id long, text string")
+    got = contained_items(spark.createDataFrame(docs, DOCS), items).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(400))
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert contained_items(docs, items).collect() == []
