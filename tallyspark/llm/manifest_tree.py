@@ -80,7 +80,8 @@ def verify_documents(docs: DataFrame, received_text: Column) -> DataFrame:
     spark = docs.sparkSession
     columns = docs.select("doc_id", "lang", "source", "n_chars", "text", received_text.alias("received_text"))
     order = [F.col(c).asc_nulls_first() for c in ("lang", "doc_id", "leaf", "received")]
-    ranked = global_ordinal(columns.mapInArrow(_hashed, LEAVES), order, "place")
+    leaves = reliable(columns.mapInArrow(_hashed, LEAVES))  # sorting reads its input twice, and texts are large
+    ranked = global_ordinal(leaves, order, "place")
     trees = ranked.groupBy("lang").agg(F.min("place").alias("start"), F.count("*").alias("size"))
     trees = reliable(global_ordinal(trees, [F.col("lang").asc_nulls_first()], "tree"))
     languages, largest = trees.agg(F.count("*"), F.max("size")).first()
