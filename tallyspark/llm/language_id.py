@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import Texts, text_slices
-from tallyspark.llm.training import MAX_TEXT_BYTES, held_out, training_sample
+from tallyspark.llm.training import held_out, training_sample, within_bytes
 
 TRAINING_TEXTS = 500  # per language
 LANDMARKS = 240  # over all languages
@@ -52,7 +52,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; others are ignored.  ``labelled`` has
     ``doc_id, text, lang``; about ``TRAINING_TEXTS`` texts of each language are
-    used to fit.  Texts are read whole.  A text that is null, empty or without a
+    used to fit, of at most ``training.LABEL_BYTES`` together.  Texts are read whole.  A text that is null, empty or without a
     letter gets ``und`` with score 0, as does every text if nothing was learned.
     """
     model = fit_languages(labelled)
@@ -70,8 +70,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_languages(labelled: DataFrame) -> KernelModel | None:
-    usable = F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= MAX_TEXT_BYTES)
-    rows = training_sample(labelled.where(usable), "lang", TRAINING_TEXTS)
+    usable = labelled.select("doc_id", "lang", "text").where(F.col("text").rlike(r"\p{L}"))
+    rows = within_bytes(training_sample(usable, "lang", TRAINING_TEXTS), "lang")
     rows = rows.select("lang", F.lower("text").alias("text")).orderBy(F.xxhash64("text"), "lang").toArrow()
     if not rows.num_rows:
         return None

@@ -59,7 +59,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label_texts: DataFrame) -
     ``docs`` and ``label_texts`` need ``doc_id`` and ``text``, ``labels`` needs
     ``doc_id`` and ``quality`` (1 good, 0 bad; other values and nulls are left
     out); other columns are ignored.  About ``TRAINING_DOCS`` texts of each
-    label are used to fit, none of them held out; every text is scored whole.
+    label are used to fit, of at most ``training.LABEL_BYTES`` together and none
+    of them held out; every text is scored whole.
     Scores go from 0 to 1; ``predicted`` is 1 from ``ACCEPT`` on.  Null and
     empty texts count as one empty line.  With one label or none to learn from,
     every score is that label's value, or 0.5.
@@ -165,7 +166,7 @@ def _marginals(score: np.ndarray, follow: np.ndarray, lines: np.ndarray) -> tupl
 def fit_line_field(labels: DataFrame, label_texts: DataFrame, steps: int = 150) -> LineField | float:
     """Maximise the field's likelihood on a bounded sample of labelled texts; the one label's value if there are not two."""
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    rows = with_texts(training_sample(known, "quality", TRAINING_DOCS), label_texts).toArrow()
+    rows = with_texts(training_sample(known, "quality", TRAINING_DOCS), label_texts, "quality").toArrow()
     quality = rows["quality"].to_numpy()
     if len(np.unique(quality)) < 2:
         return float(quality[0]) if len(quality) else 0.5

@@ -80,7 +80,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_texts: DataFrame,
     ``docs`` and ``label_texts`` need ``doc_id`` and ``text``; ``labels`` needs
     ``doc_id`` and a column of 0 and 1 for each category, in the order of the
     chain; other columns are ignored, and rows with a null label are left out.
-    About ``TRAINING_DOCS`` texts of each combination of labels are used to fit;
+    About ``TRAINING_DOCS`` texts of each combination of labels are used to fit, of
+    at most ``training.LABEL_BYTES`` together;
     every text is scored whole.  A null or empty text, or one without letters and
     digits, gets probability 0, as does every text if there is nothing to learn from.
     """
@@ -100,7 +101,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_chain(labels: DataFrame, label_texts: DataFrame, categories: list[str]) -> Chain:
     known = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=categories)
     known = known.withColumn("labels", F.concat_ws("", *categories))
-    rows = with_texts(training_sample(known, "labels", TRAINING_DOCS), label_texts).orderBy(F.xxhash64("doc_id"), "doc_id", "text").toArrow()
+    rows = with_texts(training_sample(known, "labels", TRAINING_DOCS), label_texts, "labels").orderBy(F.xxhash64("doc_id"), "doc_id", "text").toArrow()
     chain = Chain(categories)
     if not rows.num_rows:
         chain.links = [Link(np.zeros(1 << FEATURE_BITS), np.zeros(i), -50.0) for i in range(len(categories))]
