@@ -84,6 +84,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def taken_rows(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix, each as often as it is taken; rows that share a ``doc_id`` count as one."""
-    times = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    times = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0").alias("times")
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).alias("rows").join(times, F.expr("rows.doc_id <=> times.doc_id"))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
