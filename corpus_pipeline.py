@@ -12,7 +12,7 @@ so stages can be written, inspected and rerun one at a time:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.decontamination import contained_items
@@ -24,47 +24,52 @@ from tallyspark.workspace import new_work_path, reliable
 
 SOURCE_WEIGHTS = [3, 1, 2]
 NEAR_PERCENT = 80  # similarity from which documents are near duplicates
+REPLACEMENT, MARK = "\ufffd", "\x1a"
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; null and empty texts are judged as one empty line."""
     rows = _keyed(docs)
     scores = quality_scores(_by_key(rows), spark.read.parquet(f"{sf_dir}/labels.parquet"), spark.read.parquet(f"{sf_dir}/documents.parquet"))
     accepted = scores.where("predicted = 1").select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(accepted, "row", "left_semi").select(*docs.columns)
+    return rows.join(accepted, "row", "left_semi").select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest ``doc_id``."""
+    """One document of each group of near duplicates, that with the smallest ``doc_id``; null and empty texts stay."""
     rows = _distinct(docs)
     groups = near_duplicate_groups(_by_key(rows), NEAR_PERCENT).select(F.col("doc_id").alias("row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings that occurred earlier; characters cut in half go too."""
-    others = F.struct(*(name for name in docs.columns if name != "text")).alias("others")
-    rows = docs.select("doc_id", "text", F.struct(others, F.col("text").isNotNull().alias("has_text")).alias("row"))
-    whole = F.col("kept").cast("string")
-    cut = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(whole), "\ufffd", "")).otherwise(whole)
-    kept = remove_earlier_strings(rows, carried="row").select("row.others.*", F.when(F.col("row.has_text"), cut).alias("text"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents without the strings that occurred earlier; characters cut in half go too, null texts stay null."""
+    rest = F.struct(*(_column(name) for name in docs.columns if name not in ("text", "n_chars"))).alias("rest")
+    rows = docs.select("doc_id", "text", F.struct(rest, "n_chars", F.col("text").isNotNull().alias("has_text")).alias("row"))
+    kept, whole, cut = remove_earlier_strings(rows, carried="row"), F.col("kept").cast("string"), F.col("n_removed") > 0
+    text = F.when(F.col("row.has_text"), F.when(cut, _without_halves(whole)).otherwise(whole))
+    n_chars = F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    kept = kept.withColumn("text", text).select("row.rest.*", "text", n_chars.alias("n_chars"))
+    return kept.select(*map(_column, docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; null and empty texts hold none."""
     rows = _keyed(docs)
     found = contained_items(_by_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(*docs.columns)
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the proportions their sources should have; some are repeated, some left out."""
-    rows = _distinct(docs).withColumnRenamed("doc_id", "own_id").withColumnRenamed("row", "doc_id")
-    taken = taken_rows(rows, mix_sources(rows, SOURCE_WEIGHTS))
-    return taken.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
+    """Documents in the proportions their sources should have: some are repeated, some left out.
+
+    Null and empty texts have no words, so how often they are taken does not matter to the proportions.
+    """
+    rows = _distinct(docs)
+    sized = rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source")
+    return taken_rows(rows.select(F.col("row").alias("doc_id"), "doc"), mix_sources(sized, SOURCE_WEIGHTS)).select("doc.*")
 
 
 STAGES = [
@@ -86,14 +91,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key ``row`` made of ``doc_id`` and text, as rows with different texts may share a ``doc_id``."""
-    return docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    """Every document whole as ``doc``, with a key ``row`` of id and text, as different texts may share a ``doc_id``.
+
+    Kept together like this, columns of any name pass the stages.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct(*map(_column, docs.columns)).alias("doc"))
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
     """Keyed rows as ``doc_id, text``, with the key in place of the ``doc_id``."""
-    return rows.select(F.col("row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def _distinct(docs: DataFrame) -> DataFrame:
@@ -103,3 +115,15 @@ def _distinct(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return rows
     return rows.join(repeated, "row", "left_anti").unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+
+
+def _without_halves(text: Column) -> Column:
+    """Valid text without the characters that a cut broke; replacement characters that the text had itself stay."""
+
+    def each(column: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            column = F.replace(column, F.lit(old), F.lit(new))
+        return column
+
+    hidden = each(text, (MARK, MARK + "0"), (REPLACEMENT, MARK + "1"))
+    return each(F.make_valid_utf8(hidden), (REPLACEMENT, ""), (MARK + "1", REPLACEMENT), (MARK + "0", MARK))
