@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import linechecks
 from tallyspark.plans import compat
 from tallyspark.plans.files import compare_dataset, mixed_type_cells
-from tallyspark.plans.manifest_batch import compare_manifest, status_rollup
+from tallyspark.plans.manifest_batch import compare_manifest, status_rollup, written_reports
 from tallyspark.sinks.reports import path_join, write_parquet
 from tallyspark.sources import manifest as mf
 from tallyspark.sources.delimited import DatasetSpec, read_dataset
@@ -26,7 +26,7 @@ from tallyspark.workspace import new_work_path, reliable
 LEFT, RIGHT = "left", "right"
 PAYMENTS = DatasetSpec("payments", ",", True)
 RATES_FEED = DatasetSpec("rates_feed", ";", False)
-NUMBER_FIELD = r"(^|[^\w.+-])[+-]?[0-9]+(\.[0-9]+)?($|[^\w.])"  # a number between any separators
+MAX_BROADCAST_DATASETS = 100_000
 
 
 def read_file_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -126,21 +126,18 @@ def ignored_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unkeyed_row_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose number of occurrences differs between the roots, per dataset.
 
-    A dataset counts as having headers when every part file starts with the
-    same line and none of that line's fields is a number; those first lines
-    are then not data.
+    Where the first manifest entry of a dataset says that it has headers, the first
+    line of each of its data files is one and no data.
     """
-    lines, _ = read_file_tables(spark, tables_dir)
+    lines, m = read_file_tables(spark, tables_dir)
     parts = lines.where(is_part_file(F.col("file_name")))
-    roots = parts.groupBy("dataset").agg(
-        F.count_distinct(F.when(F.col("root") == LEFT, F.col("file_name"))).alias("_lf"),
-        F.count_distinct(F.when(F.col("root") == RIGHT, F.col("file_name"))).alias("_rf"),
-        F.count_distinct(F.when(F.col("line_no") == 1, F.col("line"))).alias("_firsts"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_first"),
-    ).where((F.col("_lf") > 0) & (F.col("_rf") > 0)).select(
-        "dataset", ((F.col("_firsts") == 1) & ~F.col("_first").rlike(NUMBER_FIELD)).alias("_header"))
-    data = parts.join(F.broadcast(roots), "dataset").where(
-        (F.col("line") != "") & ~(F.col("_header") & (F.col("line_no") == 1)))
+    headed = mf.scan_manifest(m).groupBy("dataset").agg(F.min_by("has_header", "line_no").alias("_header"))
+    both = parts.groupBy("dataset").agg(F.count_distinct("root").alias("_roots")).where("_roots = 2")
+    known = both.join(headed, "dataset", "left").select("dataset", F.coalesce("_header", F.lit(False)).alias("_header"))
+    known = reliable(known)
+    if known.count() <= MAX_BROADCAST_DATASETS:
+        known = F.broadcast(known)
+    data = parts.join(known, "dataset").where((F.col("line") != "") & ~(F.col("_header") & (F.col("line_no") == 1)))
     counts = data.groupBy("dataset", "line").agg(
         F.count_if(F.col("root") == LEFT).cast("bigint").alias("left_count"),
         F.count_if(F.col("root") == RIGHT).cast("bigint").alias("right_count"))
@@ -179,6 +176,14 @@ def compare_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_manifest(spark, lines, m, new_work_path(spark, "manifest-batch"))
 
 
+def compare_manifest_report_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report folders that a batch wrote, each with the number of its records."""
+    lines, m = read_file_tables(spark, tables_dir)
+    out = new_work_path(spark, "manifest-batch")
+    compare_manifest(spark, lines, m, out)
+    return written_reports(spark, out)
+
+
 def compare_manifest_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A manifest batch run in resumable mode: finished entries are skipped on a rerun."""
     lines, m = read_file_tables(spark, tables_dir)

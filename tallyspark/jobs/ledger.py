@@ -517,8 +517,7 @@ def sink_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both one-sided key reports written as pipe-joined lines (even when empty), read back."""
-    from tallyspark.plans.compat import LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT
-    from tallyspark.sinks.reports import key_lines, path_join, read_lines_back, write_lines
+    from tallyspark.sinks.reports import LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT, key_lines, path_join, read_lines_back, write_lines
     from tallyspark.workspace import new_work_path
 
     left, right = read_ledgers(spark, tables_dir)

@@ -28,16 +28,14 @@ from tallyspark.operators.keysets import keys_without_match
 from tallyspark.operators.ordinal import global_ordinal
 from tallyspark.operators.schema import ColumnPair, compare_type, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
-from tallyspark.sinks.reports import key_lines, path_join, read_lines_back, write_lines, write_lines_if_any
+from tallyspark.sinks.reports import (
+    LEFT_ONLY_REPORT, MISMATCHES, RIGHT_ONLY_REPORT, key_lines, path_join, read_lines_back, report_folder, write_lines, write_lines_if_any,
+)
 from tallyspark.sources.delimited import DatasetSpec, cast_text, infer_types, open_side
 from tallyspark.sources.manifest import scan_manifest
 
 logger = logging.getLogger(__name__)
 
-MISMATCHES = "mismatches"
-LEFT_ONLY_REPORT = "notFoundRecordsInFile2"
-RIGHT_ONLY_REPORT = "notFoundRecordsInFile1"
-
 
 def _count(df: DataFrame) -> int:
     return int(df.count())
@@ -87,9 +85,9 @@ def write_count_gated(left: DataFrame, right: DataFrame, keys: list[str], out_ro
             written.append(MISMATCHES)
     else:
         write_lines(key_lines(keys_without_match(left, right, keys), keys),
-                    path_join(out_root, f"{name}_{LEFT_ONLY_REPORT}"), mode)
+                    path_join(out_root, report_folder(name, LEFT_ONLY_REPORT)), mode)
         write_lines(key_lines(keys_without_match(right, left, keys), keys),
-                    path_join(out_root, f"{name}_{RIGHT_ONLY_REPORT}"), mode)
+                    path_join(out_root, report_folder(name, RIGHT_ONLY_REPORT)), mode)
         written += [LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT]
     return written
 
@@ -163,7 +161,7 @@ def _write_entry(lines: DataFrame, spec: DatasetSpec, keys: list[str], out_root:
     lkeys, rkeys = (tab.select(*[cols[k].alias(k) for k in keys]) for tab, cols in ((ltab, lcols), (rtab, rcols)))
     written = []
     for report, a, b in ((LEFT_ONLY_REPORT, lkeys, rkeys), (RIGHT_ONLY_REPORT, rkeys, lkeys)):
-        path = path_join(out_root, f"{name}_{report}")
+        path = path_join(out_root, report_folder(name, report))
         write_lines(key_lines(keys_without_match(a, b, keys), keys), path, mode)
         written.append((report, path))
     return written

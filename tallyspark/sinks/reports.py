@@ -17,6 +17,12 @@ from pyspark.sql.utils import AnalysisException
 from tallyspark.functions.rules import utc_day
 
 
+# Names of the reports of one dataset; each one-sided report is named for the side that lacks its keys.
+MISMATCHES = "mismatches"
+LEFT_ONLY_REPORT = "notFoundRecordsInFile2"
+RIGHT_ONLY_REPORT = "notFoundRecordsInFile1"
+
+
 def path_join(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -30,6 +36,11 @@ def committed(spark, path: str) -> bool:
         return False
 
 
+def report_folder(name: str, report: str) -> str:
+    """Where a report of the dataset ``name`` goes below the output root."""
+    return name if report == MISMATCHES else f"{name}_{report}"
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -15,16 +15,19 @@ def _tables(spark, rows, entries=()):
     return folder
 
 
-def test_unkeyed_diff_tells_headers_from_equal_first_data_lines(spark):
+def test_unkeyed_diff_takes_headers_from_the_manifest(spark):
     rows = [
-        # Without headers: all files start with the same data line, which the left root holds twice.
-        ("left", "rates", "part-0", 1, "EUR;1.5"), ("left", "rates", "part-1", 1, "EUR;1.5"), ("right", "rates", "part-0", 1, "EUR;1.5"),
-        # With headers: the left root has one file more, so one header more, which is no difference.
-        ("left", "people", "part-0", 1, "id,name2"), ("left", "people", "part-0", 2, "1,Ann"),
-        ("left", "people", "part-1", 1, "id,name2"), ("right", "people", "part-0", 1, "id,name2"),
+        # No entry names it, so an equal first line is data even if it looks like a header.
+        ("left", "rates", "part-0", 1, "code,rate"), ("left", "rates", "part-1", 1, "code,rate"), ("right", "rates", "part-0", 1, "code,rate"),
+        # The first entry says it has headers; the left root has one file more, so one header more.
+        ("left", "people", "part-0", 1, "id,name2"), ("left", "people", "part-0", 2, "1,Ann"), ("left", "people", "part-0", 3, ""),
+        ("left", "people", "part-1", 1, "7"), ("right", "people", "part-0", 1, "id,name2"), ("right", "people", "notes", 1, "2,Bo"),
+        # The first entry says it has none.
+        ("left", "codes", "part-0", 1, "a"), ("right", "codes", "part-0", 1, "b"), ("left", "alone", "part-0", 1, "a"),
     ]
-    got = files.unkeyed_row_diff(spark, _tables(spark, rows)).select("dataset", "line", "left_count", "right_count")
-    assert sorted(map(tuple, got.collect())) == [("people", "1,Ann", 1, 0), ("rates", "EUR;1.5", 2, 1)]
+    tables = _tables(spark, rows, ["id~people~,~TRUE", "id~people~,~false", "id~codes~,~false", "id~codes~,~true"])
+    got = files.unkeyed_row_diff(spark, tables).select("dataset", "line", "left_count", "right_count")
+    assert sorted(map(tuple, got.collect())) == [("codes", "a", 1, 0), ("codes", "b", 0, 1), ("people", "1,Ann", 1, 0), ("rates", "code,rate", 2, 1)]
 
 
 def test_reconciled_payments_are_written_as_separate_reports(spark, monkeypatch):

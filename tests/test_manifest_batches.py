@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from tallyspark.plans.compat import compare_manifest_compat
-from tallyspark.plans.manifest_batch import compare_manifest
+from tallyspark.plans import manifest_batch
+from tallyspark.plans.manifest_batch import compare_manifest, written_reports
 from tallyspark.sources.delimited import DatasetSpec, read_dataset
 from tallyspark.sources.manifest import scan_manifest, validate_manifest
 from tallyspark.workspace import new_work_path
@@ -87,12 +88,49 @@ def test_key_aligned_batch(spark, tables):
     assert (rows[10].status, rows[10].detail) == ("ERROR", "UNKNOWN_KEY")
 
 
-def test_resume_skips_finished_entries(spark, tables):
+def test_resume_compares_only_what_is_unfinished(spark, tables, monkeypatch):
     lines, manifest = tables
-    out = new_work_path(spark, "resume-test")
-    first = sorted(map(tuple, compare_manifest(spark, lines, manifest, out, resume=True).collect()))
-    again = sorted(map(tuple, compare_manifest(spark, lines, manifest, out, resume=True).collect()))
-    assert first == again
+    compared, lose = [], {"order_lines"}
+    compare = manifest_batch.compare_entry
+
+    def counted(lines, spec, *others):
+        compared.append(spec.dataset)
+        if spec.dataset in lose:
+            raise RuntimeError("executor lost")
+        return compare(lines, spec, *others)
+
+    monkeypatch.setattr(manifest_batch, "compare_entry", counted)
+    whole, out = new_work_path(spark, "whole-run"), new_work_path(spark, "resumed-run")
+    first = {r.line_no: r for r in compare_manifest(spark, lines, manifest, out, resume=True).collect()}
+    assert (first[3].status, first[3].detail) == ("ERROR", "RuntimeError: executor lost")
+    lose.clear()
+    compared.clear()
+    resumed = sorted(map(tuple, compare_manifest(spark, lines, manifest, out, resume=True).collect()))
+    assert compared == ["order_lines"]
+    compared.clear()
+    assert sorted(map(tuple, compare_manifest(spark, lines, manifest, out, resume=True).collect())) == resumed
+    assert compared == []
+    assert sorted(map(tuple, compare_manifest(spark, lines, manifest, whole).collect())) == resumed
+    assert sorted(map(tuple, written_reports(spark, whole).collect())) == sorted(map(tuple, written_reports(spark, out).collect()))
+
+
+def test_report_folders(spark):
+    files = {("left", "a"): ["id,v", "1,x", "2,y"], ("right", "a"): ["id,v", "1,z"], ("left", "b"): ["id,v", "1,x"], ("right", "b"): ["id,v", "1,X"]}
+    rows = [(*key, "part-0", i, line) for key, text in files.items() for i, line in enumerate(text, 1)]
+    lines = spark.createDataFrame(rows, "root string, dataset string, file_name string, line_no int, line string")
+    entries = ["header", "nope~a~,~true", "id~a~,~true", "id~b~,~true", "id~ b~,~true", " id~a~,~TRUE", "v~b~,~true", "id~b~,"]
+    manifest = spark.createDataFrame(list(enumerate(entries, 1)), "line_no int, line string")
+    out = new_work_path(spark, "report-folders")
+    compare_manifest(spark, lines, manifest, out)
+    assert sorted(map(tuple, written_reports(spark, out).collect())) == [
+        (3, "a", "mismatches", "a_3", 1),
+        (3, "a", "notFoundRecordsInFile1", "a_3_notFoundRecordsInFile1", 0),
+        (3, "a", "notFoundRecordsInFile2", "a_3_notFoundRecordsInFile2", 1),
+        (4, "b", "notFoundRecordsInFile1", "b_notFoundRecordsInFile1", 0),
+        (4, "b", "notFoundRecordsInFile2", "b_notFoundRecordsInFile2", 0),
+        (7, "b", "notFoundRecordsInFile1", "b_7_notFoundRecordsInFile1", 1),
+        (7, "b", "notFoundRecordsInFile2", "b_7_notFoundRecordsInFile2", 1),
+    ]
 
 
 def test_manifest_parsing(spark, tables):
