@@ -109,18 +109,19 @@ def _hot_pairs(rows: DataFrame, hot_keys: DataFrame, keys: list[str], order: lis
 def align_by_key(left: DataFrame, right: DataFrame, keys: list[str],
                  options: CompareOptions = DEFAULT_OPTIONS,
                  pairing: SchemaPairing | None = None,
-                 order_fields: list[str] | None = None) -> KeyAlignment:
+                 order_fields: list[str] | None = None,
+                 carried: list[str] | None = None) -> KeyAlignment:
     """Pair rows on ``keys`` (null equal to null), k-th copy with k-th copy.
 
     Copies of a key are ranked by their other common columns, or by
     ``order_fields`` (columns present on both inputs, carried along in the
-    row structs) when given.
+    row structs) when given.  ``carried`` columns go along without a say in the order.
     """
     pairing = pairing or pair_by_name(left.schema, right.schema)
     missing = [k for k in keys if k not in pairing.names]
     if missing:
         raise ValueError(f"key columns not on both sides: {missing}")
-    extra = list(order_fields or [])
+    extra = [*(order_fields or []), *(carried or [])]
     both = _side_rows(left, LEFT, keys, pairing, extra).unionByName(_side_rows(right, RIGHT, keys, pairing, extra))
     order = _order_within_key(pairing, keys, order_fields)
 

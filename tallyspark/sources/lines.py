@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.storage import exists, has_match
+from tallyspark.storage import exists, matches
 from tallyspark.workspace import reliable
 
 PART_PREFIX = "part-"
@@ -109,7 +109,7 @@ def read_lines(spark: SparkSession, root_path: str, root: str, files: str = "*",
     Folders without such a file have no rows.  A root that does not exist is an error.
     """
     pattern = f"{root_path.rstrip('/')}/*/{files}"
-    if not has_match(spark, pattern):
+    if not matches(spark, pattern):
         if not exists(spark, root_path):
             raise FileNotFoundError(root_path)
         return spark.createDataFrame([], LINES_SCHEMA)
