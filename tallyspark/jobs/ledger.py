@@ -20,6 +20,7 @@ from tallyspark.functions import rules
 from tallyspark.functions.render import key_label
 from tallyspark.operators import keysets, profile
 from tallyspark.operators.align import KeyAlignment, align_by_key, align_by_position, presence
+from tallyspark.operators.bridge import balance_bridge
 from tallyspark.operators.cells import cell_array, mismatch_line
 from tallyspark.operators.diff import Comparison
 from tallyspark.operators.ordinal import global_ordinal
@@ -413,6 +414,11 @@ def compare_decimal_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         l.cast("decimal(18,4)").alias("left_amount"), r.cast("decimal(18,4)").alias("right_amount"))
 
 
+def balance_bridge_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each account's total amount moved between the versions: rows removed, added, changed or moved."""
+    return balance_bridge(ledger_alignment(spark, tables_dir), "account_id", "amount")
+
+
 def project_keys(spark: SparkSession, tables_dir: str, spec: str = " journal_id , line_no") -> DataFrame:
     """Only the key columns named by a written key specification, for every left row."""
     from tallyspark.functions.keys import project_keys as project
