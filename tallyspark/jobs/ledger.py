@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 from tallyspark.functions import rules
 from tallyspark.functions.render import key_label
 from tallyspark.operators import keysets, profile
-from tallyspark.operators.align import KeyAlignment, align_by_key, align_by_position, presence
+from tallyspark.operators.align import KeyAlignment, align_by_key, align_by_position, keys_by_position, presence
 from tallyspark.operators.bridge import balance_bridge
-from tallyspark.operators.cells import cell_array, mismatch_line
+from tallyspark.operators.cells import cell_array, explode_cells, mismatch_line
 from tallyspark.operators.diff import Comparison
-from tallyspark.operators.ordinal import global_ordinal
+from tallyspark.operators.ordinal import key_ordinal
 from tallyspark.operators.schema import pair_by_name, positional_pairing, schema_comparison
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 from tallyspark.sinks.reports import path_join, write_parquet
@@ -82,14 +82,10 @@ def align_by_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence(a).select(*KEYS, F.col("occurrence").cast("int").alias("occurrence"), "in_left", "in_right")
 
 
-def _positional(spark, tables_dir) -> DataFrame:
-    left, right = read_ledgers(spark, tables_dir)
-    return align_by_position(left, right, KEYS)
-
-
 def align_by_position_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows paired by position in key order, with both keys and whether they agree."""
-    pos = _positional(spark, tables_dir)
+    left, right = read_ledgers(spark, tables_dir)
+    pos = keys_by_position(left, right, KEYS)
     same = F.col("_l.journal_id").eqNullSafe(F.col("_r.journal_id")) & F.col("_l.line_no").eqNullSafe(F.col("_r.line_no"))
     return pos.select(
         F.col("row_index").cast("bigint").alias("row_index"),
@@ -124,12 +120,8 @@ def diff_cells_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairing = pair_by_name(left.schema, right.schema)
     pos = align_by_position(left, right, KEYS, pairing)
     arr = cell_array(sorted(pairing.pairs, key=lambda p: p.name), DEFAULT_OPTIONS)
-    return (
-        pos.select(F.col("row_index").cast("bigint").alias("row_index"),
-                   F.col("_l.journal_id").alias("journal_id"), F.col("_l.line_no").alias("line_no"),
-                   F.explode(arr).alias("_c"))
-        .select("row_index", "_c.column_name", "journal_id", "line_no", "_c.left_value", "_c.right_value")
-    )
+    kept = [F.col("row_index").cast("bigint").alias("row_index"), *[F.col(f"_l.{k}").alias(k) for k in KEYS]]
+    return explode_cells(pos, kept, arr).select("row_index", "_c.column_name", *KEYS, "_c.left_value", "_c.right_value")
 
 
 def keys_missing_in_right(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,17 +152,15 @@ def comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The left ledger numbered 1, 2, … in key order, ties broken by all other columns."""
+    """The left ledger's keys numbered 1, 2, … in key order."""
     left, _ = read_ledgers(spark, tables_dir)
-    order = [F.col(c).asc_nulls_first() for c in KEYS] + [
-        F.col(c).asc_nulls_first() for c in left.columns if c not in KEYS]
-    return global_ordinal(left, order).select(F.col("row_index").cast("bigint"), *KEYS)
+    return key_ordinal(left, KEYS).select(F.col("row_index").cast("bigint"), *KEYS)
 
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each key's block starts when the right ledger is sorted by key, and its copies."""
     _, right = read_ledgers(spark, tables_dir)
-    numbered = global_ordinal(right.select(*KEYS), [F.col(c).asc_nulls_first() for c in KEYS])
+    numbered = key_ordinal(right, KEYS)
     return numbered.groupBy(*KEYS).agg(
         F.min("row_index").cast("bigint").alias("first_index"),
         F.count(F.lit(1)).cast("bigint").alias("copies"),
@@ -504,11 +494,11 @@ def compare_ledger_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_count_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equal counts: differing cells of rows paired by sorted position; else one-sided keys; reports written."""
     from tallyspark.plans import compat
-    from tallyspark.workspace import new_work_path
 
     left, right = read_ledgers(spark, tables_dir)
-    compat.write_count_gated(left, right, KEYS, new_work_path(spark, "ledger-count-gated"), DATASET)
-    return compat.compare_count_gated(left, right, KEYS)
+    out = new_work_path(spark, "ledger-count-gated")
+    compat.write_count_gated(left, right, KEYS, out, DATASET)
+    return spark.read.parquet(path_join(out, compat.FINDINGS)).drop("line")
 
 
 def sink_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:

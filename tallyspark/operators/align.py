@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.ordinal import global_ordinal
+from tallyspark.operators.ordinal import global_ordinal, key_ordinal
 from tallyspark.operators.schema import SchemaPairing, cast_for_compare, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 
@@ -184,3 +184,11 @@ def align_by_position(left: DataFrame, right: DataFrame, keys: list[str],
     ro = number_by_position(right, keys, pairing, RIGHT).select(
         "row_index", F.struct(*names).alias("_r"))
     return lo.join(ro, "row_index")
+
+
+def keys_by_position(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that :func:`align_by_position` puts together: row_index, ``_l`` and ``_r`` structs of the key columns."""
+    sides = []
+    for df, name in ((left, "_l"), (right, "_r")):
+        sides.append(key_ordinal(df, keys).select("row_index", F.struct(*keys).alias(name)))
+    return sides[0].join(sides[1], "row_index")

@@ -1,13 +1,14 @@
 """Generic cell-diff expressions over two row structs.
 
 Used wherever rows are already paired into a left and a right struct, by
-key or by position: each column pair becomes a ``when(differs, struct)``
-and the non-null ones are exploded into one row per differing cell.
+key or by position: each column pair becomes a ``when(differs, struct)``,
+all of them are exploded, and nulls dropped.  This stays inside generated
+code, which a filter on the array would not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import rules
@@ -25,7 +26,7 @@ def differs(pair: ColumnPair, l: Column, r: Column, options: CompareOptions, rul
 
 def cell_array(pairs: list[ColumnPair], options: CompareOptions, left: str = "_l", right: str = "_r",
                rule_of=None) -> Column:
-    """Array of (column_name, left_value, right_value) structs for the differing cells of a row pair."""
+    """Array of (column_name, left_value, right_value) structs for a row pair, null where the cells do not differ."""
     items = []
     for p in pairs:
         l, r = F.col(f"{left}.{p.name}"), F.col(f"{right}.{p.name}")
@@ -40,7 +41,12 @@ def cell_array(pairs: list[ColumnPair], options: CompareOptions, left: str = "_l
         ))
     if not items:
         return F.array().cast("array<struct<column_name:string,left_value:string,right_value:string>>")
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return F.array(*items)
+
+
+def explode_cells(rows: DataFrame, kept: list, cells: Column) -> DataFrame:
+    """One row per non-null struct in ``cells``: the ``kept`` columns and the struct as ``_c``."""
+    return rows.select(*kept, F.explode(cells).alias("_c")).where(F.col("_c").isNotNull())
 
 
 def mismatch_line(pair: ColumnPair, l: Column, r: Column, label: Column, index: Column,

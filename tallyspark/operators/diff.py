@@ -2,9 +2,8 @@
 
 :class:`Comparison` wraps a :class:`~tallyspark.operators.align.KeyAlignment`
 and derives every report from it with column expressions only: per-cell
-flags, the long list of differing cells (one ``explode`` of a filtered
-array of structs),
-changed rows, one-sided rows and the summary row.
+flags, the long list of differing cells, changed rows, one-sided rows and
+the summary row.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.operators.cells import cell_array, differs
+from tallyspark.operators.cells import cell_array, differs, explode_cells
 from tallyspark.operators.align import KeyAlignment
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 
@@ -42,8 +41,7 @@ class Comparison:
 
     def _changed_names(self) -> Column:
         names = sorted(p.name for p in self.compared)
-        arr = F.array(*[F.when(self.differs(n), F.lit(n)) for n in names]) if names else F.array().cast("array<string>")
-        return F.filter(arr, lambda x: x.isNotNull())
+        return F.array_remove(F.array(F.lit(""), *[F.when(self.differs(n), F.lit(n)).otherwise(F.lit("")) for n in names]), "")
 
     # -- row sets ---------------------------------------------------------
     @property
@@ -77,20 +75,14 @@ class Comparison:
         return self.paired.where(F.col("_l").isNull())
 
     def cell_structs(self) -> Column:
-        """Array of (column_name, left_value, right_value) for the differing cells of a pair."""
+        """Array of (column_name, left_value, right_value) for the cells of a pair, null where they do not differ."""
         return cell_array(sorted(self.compared, key=lambda p: p.name), self.options)
 
     def cells(self, extra: dict[str, Column] | None = None) -> DataFrame:
         """One row per differing cell: key, occurrence, any ``extra`` columns, column_name, left_value, right_value."""
         extra = extra or {}
-        return (
-            self.both()
-            .select(*self.keys, F.col("occurrence").cast("int").alias("occurrence"),
-                    *[c.alias(n) for n, c in extra.items()],
-                    F.explode(self.cell_structs()).alias("_c"))
-            .select(*self.keys, "occurrence", *extra.keys(),
-                    "_c.column_name", "_c.left_value", "_c.right_value")
-        )
+        kept = [*self.keys, F.col("occurrence").cast("int").alias("occurrence"), *[c.alias(n) for n, c in extra.items()]]
+        return explode_cells(self.both(), kept, self.cell_structs()).select(*self.keys, "occurrence", *extra, "_c.*")
 
     def report_rows(self) -> DataFrame:
         """Every finding in one table: ``kind`` CELL, LEFT_ONLY or RIGHT_ONLY, key, occurrence, cell values.
@@ -99,22 +91,12 @@ class Comparison:
         pass over the pairs, so the alignment is computed once.
         """
         l_in, r_in = F.col("_l").isNotNull(), F.col("_r").isNotNull()
-        null_cell = F.struct(F.lit(None).cast("string").alias("column_name"),
-                             F.lit(None).cast("string").alias("left_value"),
-                             F.lit(None).cast("string").alias("right_value"))
-        items = (
-            F.when(l_in & r_in, F.transform(self.cell_structs(), lambda c: F.struct(F.lit("CELL").alias("kind"), c.alias("c"))))
-            .when(l_in, F.array(F.struct(F.lit("LEFT_ONLY").alias("kind"), null_cell.alias("c"))))
-            .otherwise(F.array(F.struct(F.lit("RIGHT_ONLY").alias("kind"), null_cell.alias("c"))))
-        )
-        return (
-            self.paired.select(*self.keys, F.col("occurrence").cast("int").alias("occurrence"),
-                               F.explode(items).alias("_x"))
-            .select(F.col("_x.kind").alias("kind"), *self.keys, "occurrence",
-                    F.col("_x.c.column_name").alias("column_name"),
-                    F.col("_x.c.left_value").alias("left_value"),
-                    F.col("_x.c.right_value").alias("right_value"))
-        )
+        kind = F.when(l_in & r_in, "CELL").when(l_in, "LEFT_ONLY").otherwise("RIGHT_ONLY").alias("kind")
+        none = F.lit(None).cast("string")
+        no_cell = F.array(F.struct(none.alias("column_name"), none.alias("left_value"), none.alias("right_value")))
+        kept = [kind, *self.keys, F.col("occurrence").cast("int").alias("occurrence")]
+        findings = explode_cells(self.paired, kept, F.when(l_in & r_in, self.cell_structs()).otherwise(no_cell))
+        return findings.select("kind", *self.keys, "occurrence", "_c.*")
 
     # -- summary ----------------------------------------------------------
     def counts(self) -> DataFrame:

@@ -48,3 +48,13 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "row_index",
         .withColumn(name, F.col("_offset") + F.col("_oid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1))
         .drop("_oid", "_pid", "_offset")
     )
+
+
+def key_ordinal(df: DataFrame, keys: list[str], name: str = "row_index") -> DataFrame:
+    """The key of every row with its position in key order (nulls first), and nothing else.
+
+    Rows with one key are interchangeable here, so only keys are sorted and
+    checkpointed, and a random number spreads a key with many rows over all tasks.
+    """
+    rows = df.select(*keys, F.rand(17).alias("_tie"))
+    return global_ordinal(rows, [*[F.col(k).asc_nulls_first() for k in keys], F.col("_tie")], name).drop("_tie")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.operators.align import align_by_key, align_by_position
+from tallyspark.operators.align import align_by_key, keys_by_position
 from tallyspark.operators.diff import Comparison
 from tallyspark.operators.keysets import keys_without_match
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
@@ -34,7 +34,7 @@ def misaligned_positions(left: DataFrame, right: DataFrame, keys: list[str]) ->
 
     Columns: row_index and, per key column ``k``, ``left_k`` and ``right_k``.
     """
-    pos = align_by_position(left, right, keys)
+    pos = keys_by_position(left, right, keys)
     same = None
     for k in keys:
         eq = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))

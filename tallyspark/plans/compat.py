@@ -22,20 +22,23 @@ from pyspark.sql import types as T
 
 from tallyspark.functions import rules
 from tallyspark.functions.keys import parse_key_spec
-from tallyspark.functions.render import key_label
-from tallyspark.operators.cells import cell_array, mismatch_line
+from tallyspark.functions.render import key_label, render
+from tallyspark.operators.cells import differs, explode_cells, mismatch_line
 from tallyspark.operators.keysets import keys_without_match
 from tallyspark.operators.ordinal import global_ordinal
-from tallyspark.operators.schema import ColumnPair, compare_type, pair_by_name
+from tallyspark.operators.schema import ColumnPair, cast_for_compare, compare_type, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 from tallyspark.sinks.reports import (
-    LEFT_ONLY_REPORT, MISMATCHES, RIGHT_ONLY_REPORT, key_lines, path_join, read_lines_back, report_folder, write_lines, write_lines_if_any,
+    LEFT_ONLY_REPORT, MISMATCHES, RIGHT_ONLY_REPORT, key_lines, path_join, read_lines_back, report_folder, write_lines,
+    write_lines_if_any, write_parquet,
 )
 from tallyspark.sources.delimited import DatasetSpec, cast_text, infer_types, open_side
 from tallyspark.sources.manifest import scan_manifest
 
 logger = logging.getLogger(__name__)
 
+FINDINGS = "_findings"
+
 
 def _count(df: DataFrame) -> int:
     return int(df.count())
@@ -53,43 +56,45 @@ def position_pairs(left: DataFrame, right: DataFrame, keys: list[str], ties: lis
 
 
 def compare_count_gated(left: DataFrame, right: DataFrame, keys: list[str],
-                        options: CompareOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """kind CELL rows when counts are equal (pairs by sorted position), else LEFT_ONLY / RIGHT_ONLY keys."""
-    if _count(left) == _count(right):
+                        options: CompareOptions = DEFAULT_OPTIONS, equal: bool | None = None) -> DataFrame:
+    """kind CELL rows when counts are equal (pairs by sorted position), else LEFT_ONLY / RIGHT_ONLY keys.
+
+    ``line`` holds each differing cell as a line of the mismatch report.  ``equal``
+    says whether the counts are equal, if the caller knows.
+    """
+    if equal if equal is not None else _count(left) == _count(right):
         pairing = pair_by_name(left.schema, right.schema)
         ties = [p.name for p in pairing.pairs if p.name not in keys]
-        cast_l = left.select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in pairing.pairs])
-        cast_r = right.select(*[F.col(p.name).cast(p.compare_type).alias(p.name) for p in pairing.pairs])
-        pairs = position_pairs(cast_l, cast_r, keys, ties)
-        arr = cell_array(sorted(pairing.pairs, key=lambda p: p.name), options)
-        return pairs.select(*[F.col(f"_l.{k}").alias(k) for k in keys], F.explode(arr).alias("_c")).select(
-            F.lit("CELL").alias("kind"), *keys, "_c.column_name", "_c.left_value", "_c.right_value")
-    none = F.lit(None).cast("string")
-    lo = keys_without_match(left, right, keys).select(F.lit("LEFT_ONLY").alias("kind"), *keys)
-    ro = keys_without_match(right, left, keys).select(F.lit("RIGHT_ONLY").alias("kind"), *keys)
-    return lo.unionByName(ro).select("kind", *keys, none.alias("column_name"), none.alias("left_value"),
-                                     none.alias("right_value"))
+        sides = [df.select(*[cast_for_compare(F.col(p.name), df.schema[p.name].dataType, p.compare_type).alias(p.name) for p in pairing.pairs]) for df in (left, right)]
+        label, items = key_label([F.col(f"_l.{k}") for k in keys]), []
+        for p in sorted(pairing.pairs, key=lambda p: p.name):
+            l, r = F.col(f"_l.{p.name}"), F.col(f"_r.{p.name}")
+            values = [render(x, p.compare_type, options.scale).alias(name) for x, name in ((l, "left_value"), (r, "right_value"))]
+            line = mismatch_line(p, l, r, label, F.lit(1), options).alias("line")
+            items.append(F.when(differs(p, l, r, options), F.struct(F.lit(p.name).alias("column_name"), *values, line)))
+        kept = [F.lit("CELL").alias("kind"), *[F.col(f"_l.{k}").alias(k) for k in keys]]
+        return explode_cells(position_pairs(*sides, keys, ties), kept, F.array(*items)).select("kind", *keys, "_c.*")
+    none = [F.lit(None).cast("string").alias(name) for name in ("column_name", "left_value", "right_value", "line")]
+    lo = keys_without_match(left, right, keys).select(F.lit("LEFT_ONLY").alias("kind"), *keys, *none)
+    ro = keys_without_match(right, left, keys).select(F.lit("RIGHT_ONLY").alias("kind"), *keys, *none)
+    return lo.unionByName(ro)
 
 
 def write_count_gated(left: DataFrame, right: DataFrame, keys: list[str], out_root: str, name: str,
                       options: CompareOptions = DEFAULT_OPTIONS, mode: str = "errorifexists") -> list[str]:
-    """Write the count-gated reports of one dataset; returns the report names written."""
-    written = []
-    if _count(left) == _count(right):
-        pairing = pair_by_name(left.schema, right.schema)
-        ties = [p.name for p in pairing.pairs if p.name not in keys]
-        pairs = position_pairs(left.select(*pairing.names), right.select(*pairing.names), keys, ties)
-        lines = _positional_lines(pairs, [(p.name, p.left_type, p.name, p.right_type) for p in pairing.pairs],
-                                  keys, options)
-        if write_lines_if_any(lines, path_join(out_root, name), mode):
-            written.append(MISMATCHES)
-    else:
-        write_lines(key_lines(keys_without_match(left, right, keys), keys),
-                    path_join(out_root, report_folder(name, LEFT_ONLY_REPORT)), mode)
-        write_lines(key_lines(keys_without_match(right, left, keys), keys),
-                    path_join(out_root, report_folder(name, RIGHT_ONLY_REPORT)), mode)
-        written += [LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT]
-    return written
+    """Write the count-gated reports of one dataset; returns the report names written.
+
+    The findings are computed once, into ``<out_root>/_findings``; the text reports are made from them.
+    """
+    path, equal = path_join(out_root, FINDINGS), _count(left) == _count(right)
+    write_parquet(compare_count_gated(left, right, keys, options, equal), path, mode)
+    findings = left.sparkSession.read.parquet(path)
+    if equal:
+        written = write_lines_if_any(findings.select("line"), path_join(out_root, report_folder(name, MISMATCHES)), mode)
+        return [MISMATCHES] if written else []
+    for report, kind in ((LEFT_ONLY_REPORT, "LEFT_ONLY"), (RIGHT_ONLY_REPORT, "RIGHT_ONLY")):
+        write_lines(key_lines(findings.where(F.col("kind") == kind), keys), path_join(out_root, report_folder(name, report)), mode)
+    return [LEFT_ONLY_REPORT, RIGHT_ONLY_REPORT]
 
 
 def _positional_lines(pairs: DataFrame, columns: list[tuple], keys: list[str], options: CompareOptions,
@@ -114,7 +119,7 @@ def _positional_lines(pairs: DataFrame, columns: list[tuple], keys: list[str], o
         items.append(F.when(d, mismatch_line(pair, l, r, label, F.lit(1), options)))
     if not items:
         return pairs.sparkSession.createDataFrame([], "line string")
-    return pairs.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("line"))
+    return explode_cells(pairs, [], F.array(*items)).select(F.col("_c").alias("line"))
 
 
 def _typed_with_text(side, types: list[T.DataType]) -> DataFrame:
