@@ -182,13 +182,34 @@ def _spans(table: pa.Table, length: int) -> list[_Spans]:
     """The spans of one chunk, whose documents are in order."""
     parts = [_Spans(texts, length) for texts in text_slices(table["text"])]
     content = np.concatenate([part.content for part in parts])
-    seen = np.ones(len(content), dtype=bool)
-    seen[np.unique(content, return_index=True)[1]] = False
+    _, first, same = np.unique(content, return_index=True, return_inverse=True)
+    again = np.flatnonzero(first[same] != np.arange(len(content)))
+    seen = np.zeros(len(content), dtype=bool)
+    seen[again] = _equal_bytes(parts, length, again, first[same[again]])
     for part, own in zip(parts, np.split(seen, np.cumsum([len(part.content) for part in parts[:-1]]))):
         part.seen = own
     return parts
 
 
+def _equal_bytes(parts: list[_Spans], length: int, spans: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether spans of one chunk hold the same bytes as others; equal hashes alone remove nothing."""
+    base = np.cumsum([0] + [len(part.texts.data) for part in parts])
+    data = np.concatenate([part.texts.data for part in parts])
+    low = np.concatenate([part.low + at for part, at in zip(parts, base)])
+    sizes = np.concatenate([part.high - part.low for part in parts]) + length
+    equal = sizes[spans] == sizes[others]
+    rows = np.flatnonzero(equal)
+    ends = np.cumsum(sizes[spans[rows]])
+    for some in np.split(rows, np.searchsorted(ends, np.arange(1 << 20, ends[-1] if len(ends) else 0, 1 << 20))):
+        if len(some):
+            size = sizes[spans[some]]
+            starts = np.cumsum(size) - size
+            step = np.arange(size.sum()) - np.repeat(starts, size)
+            differ = data[np.repeat(low[spans[some]], size) + step] != data[np.repeat(low[others[some]], size) + step]
+            equal[some] = ~np.logical_or.reduceat(differ, starts)
+    return equal
+
+
 def _pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """``data[start[i]:end[i]]`` for each i, as binary values."""
     sizes = end - start

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import suffix_dedup
@@ -59,3 +60,23 @@ def test_multikey_sort_orders_strings():
     texts = [data[b : b + 13].tobytes() for b in begin[order]]
     assert texts == sorted(texts)
     assert [a == b for a, b in zip(texts, texts[1:])] == (group[1:] == group[:-1]).tolist()
+
+
+def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdef ", k=130)) for _ in range(30)]
+    table = pa.table({"text": texts + texts[:5]})
+    assert sum(int(part.seen.sum()) for part in suffix_dedup._spans(table, 100)) >= 5
+    runs = suffix_dedup.byte_hasher
+
+    class Colliding:  # every span gets one hash
+        def __init__(self, texts):
+            self.real = runs(texts)
+            self.grams = self.real.grams
+
+        def runs(self, start, end):
+            return np.zeros(len(start), dtype=np.uint64)
+
+    monkeypatch.setattr(suffix_dedup, "byte_hasher", Colliding)
+    parts = suffix_dedup._spans(pa.table({"text": texts}), 100)
+    assert not any(part.seen.any() for part in parts)
