@@ -33,6 +33,7 @@ from tallyspark.llm.key_exchange import PACKED, KeyBlocks, chunk_count, contains
 
 CHUNK_BYTES = 8 << 20
 BUCKET_ROWS = 20_000
+COMPARED_BYTES = 1 << 17  # at once
 
 SUFFIXES = "chunk long, doc long, doc_id long, start long, before binary, suffix binary"
 REPEATS = "chunk long, doc long, doc_id long, start long, stop long, edge binary"
@@ -200,12 +201,12 @@ def _equal_bytes(parts: list[_Spans], length: int, spans: np.ndarray, others: np
     equal = sizes[spans] == sizes[others]
     rows = np.flatnonzero(equal)
     ends = np.cumsum(sizes[spans[rows]])
-    for some in np.split(rows, np.searchsorted(ends, np.arange(1 << 20, ends[-1] if len(ends) else 0, 1 << 20))):
+    for some in np.split(rows, np.searchsorted(ends, np.arange(COMPARED_BYTES, ends[-1] if len(ends) else 0, COMPARED_BYTES))):
         if len(some):
             size = sizes[spans[some]]
             starts = np.cumsum(size) - size
-            step = np.arange(size.sum()) - np.repeat(starts, size)
-            differ = data[np.repeat(low[spans[some]], size) + step] != data[np.repeat(low[others[some]], size) + step]
+            at = np.arange(size.sum())
+            differ = data[np.repeat(low[spans[some]] - starts, size) + at] != data[np.repeat(low[others[some]] - starts, size) + at]
             equal[some] = ~np.logical_or.reduceat(differ, starts)
     return equal
 
