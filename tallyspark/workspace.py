@@ -2,8 +2,9 @@
 
 Jobs that must survive lost executors cut lineage with a reliable
 ``checkpoint()`` or write a table to the shared folder the cluster names in
-``spark.checkpoint.dir``.  A session without that setting uses a folder under
-its warehouse, which the cluster shares too, never a machine-local one.
+``spark.checkpoint.dir``.  A local session without that setting uses a folder
+under its warehouse; on a cluster the setting is needed, as executors do not
+share local folders.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ WORK_DIR_CONF = "spark.tallyspark.work.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder (``spark.checkpoint.dir``, else one in the warehouse)."""
+    """The session's reliable checkpoint folder (``spark.checkpoint.dir``, else for a local session one in the warehouse)."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
