@@ -4,13 +4,14 @@ Items are short and documents long, so plain MinHash similarity says little.
 What counts is containment: the share of an item's word shingles that the
 document holds.  The search works as follows:
 
-1. Documents are partitioned by the number of their shingles.  A partition has
-   sixteen times as many bins as its documents have shingles; a signature keeps
-   the smallest hash of each bin (one-permutation MinHash).  A shared shingle so
-   stays in the signature with a chance of 97 %, however long the document.
-2. Items get a signature for every partition.  A document that shares a bin value
-   with an item is a candidate.  Items that may share only a few shingles are
-   looked up by all shingles of the document.
+1. Documents are partitioned by the number of their shingles, in powers of two, and
+   items by the number of shingles that they must share.  A signature keeps the smallest
+   hash of each bin (one-permutation MinHash).  Each pair of partitions has its own number
+   of bins: the fewest with which a match at the threshold shares a bin value but for about
+   one in a thousand.  Against an item of 40 shingles a document keeps a quarter to two
+   fifths of its own, against one of 400 a sixteenth at most; whole passages are missed far more rarely.
+2. A document that shares a bin value with an item is a candidate.  Items that may
+   share fewer than seven shingles are looked up by all shingles of the document.
 3. Candidates are confirmed by exact containment on the full shingle sets.
 
 Items go to the tasks in blocks of bounded size, and each block is held against
@@ -32,8 +33,7 @@ from tallyspark.llm.shingles import ShingleSets, shingle_sets
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 8 << 20  # text of one block of items
-SPARE_BITS = 4
-SURE_SHARED = 6  # so many shared shingles all miss the signature once in a billion
+MISSED = 0.001  # share of matches at the threshold that may have no bin value in common
 
 PAIRS = "doc_id long, item_id long, shared long, item_shingles long, containment double"
 
@@ -46,6 +46,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8)
     9 to 13, with A-Z lower-cased; an item of one to four words is one shingle,
     which only a text of just those words holds.  Null and empty texts match
     nothing.  Repeated rows give repeated pairs.
+    About one match in a thousand at the threshold is missed (:data:`MISSED`).
 
     Columns: ``doc_id, item_id, shared, item_shingles, containment``.
     """
@@ -81,8 +82,21 @@ class _ItemIndex:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.least = hashes[order], owner[order], least[order]
         self.sets = sets
-        self.few = (containment * self.sizes < SURE_SHARED)[self.owner]
+        scale = _bin_scale(containment * self.sizes)
+        self.few = (scale > 0)[self.owner]
         self.few_hashes = self.hashes[self.few]
+        self.scales, place = np.unique(np.minimum(scale, 0), return_inverse=True)
+        self.scale_of = place[self.owner]
+
+
+def _bin_scale(shared: np.ndarray) -> np.ndarray:
+    """By what power of two the bins may be fewer than a document's shingles, if it shares so many with an item.
+
+    1 stands for too few shared shingles: not even a bin for each shingle of the document is enough.
+    """
+    scales = -np.arange(40)
+    kept = 2.0**scales * -np.expm1(-(2.0**-scales))  # chance of a shingle to be the smallest of its bin
+    return 1 - np.searchsorted(np.log(MISSED) / np.log1p(-kept), shared, side="right")
 
 
 def _minima(hashes: np.ndarray, owner: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -110,15 +124,19 @@ def _confirmed(sets: ShingleSets, index: _ItemIndex) -> Iterator[tuple[int, int,
         return
     sizes = np.diff(sets.bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
-    bits = np.minimum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) + SPARE_BITS, 63)[doc]
-    kept = np.flatnonzero(_minima(sets.hashes, doc, bits) | contains(index.few_hashes, sets.hashes))
+    partition = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)[doc]
+    bits = [np.clip(partition + scale, 1, 63) for scale in index.scales]
+    signatures = np.array([_minima(sets.hashes, doc, b) for b in bits])
+    kept = np.flatnonzero(signatures.any(axis=0) | contains(index.few_hashes, sets.hashes))
     low = np.searchsorted(index.hashes, sets.hashes[kept], side="left")
     hit = np.flatnonzero(index.hashes[np.minimum(low, len(index.hashes) - 1)] == sets.hashes[kept])
     kept, low = kept[hit], low[hit]
     times = np.searchsorted(index.hashes, sets.hashes[kept], side="right") - low
     entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
     kept = np.repeat(kept, times)
-    both = index.few[entry] | ((index.least[entry] >> bits[kept].astype(np.uint64)) & np.uint64(1) == 1)
+    scale = index.scale_of[entry]
+    item_bits = np.clip(partition[kept] + index.scales[scale], 1, 63).astype(np.uint64)
+    both = index.few[entry] | (signatures[scale, kept] & ((index.least[entry] >> item_bits) & np.uint64(1) == 1))
     pairs = np.unique(doc[kept[both]] * len(index.sizes) + index.owner[entry[both]])
     for pair in pairs.tolist():
         document, item = divmod(pair, len(index.sizes))

@@ -1,6 +1,8 @@
 import random
 
-from tallyspark.llm.decontamination import contained_items
+import numpy as np
+
+from tallyspark.llm.decontamination import _bin_scale, contained_items
 
 DOCS = "doc_id long, text string, item_id string, shared int"
 
@@ -45,6 +47,25 @@ def test_short_items_are_found_in_every_document(spark):
     assert sorted(r["doc_id"] for r in got) == list(range(400))
 
 
+def test_small_signatures_find_nearly_all(spark):
+    """Signatures hold a part of the shingles; recall is measured on matches right at the threshold."""
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    items = [(i, " ".join(word() for _ in range(rng.choice([15, 30, 60, 400])))) for i in range(300)]
+    docs = []
+    for i in range(3000):
+        words = items[i % 300][1].split()
+        cut = (len(words) - 4) // 5  # so many shingles fewer leave 80 %
+        text = [word() for _ in range(rng.choice([0, 50, 700, 3000]))]
+        docs.append((i, " ".join(text + words[cut:]), None, 1))
+    got = contained_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {(r["doc_id"], r["item_id"]) for r in got}
+    assert found <= {(i, i % 300) for i in range(3000)}
+    assert len(found) >= 0.995 * 3000
+    kept = {shared: 2.0 ** _bin_scale(np.array([shared]))[0] for shared in (8, 32, 320)}
+    assert kept == {8: 1, 32: 1 / 4, 320: 1 / 32}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert contained_items(docs, items).collect() == []
