@@ -1,10 +1,15 @@
-"""Written key specifications such as ``"sku, site"``."""
+"""Column names, and written key specifications such as ``"sku, site"``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
+def quoted(name: str) -> str:
+    """``name`` as Spark reads a whole column name, even if it holds dots or backquotes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parse_key_spec(spec: str, trim: bool = True) -> list[str]:
     """Split a comma-separated key list; names are trimmed unless ``trim`` is false."""
     names = spec.split(",")
@@ -25,4 +30,4 @@ def resolve_keys(columns: list[str], spec: str, trim: bool = True) -> list[str]:
 
 def project_keys(df: DataFrame, spec: str) -> DataFrame:
     """Only the key columns of every row, in the order the specification names them."""
-    return df.select(*resolve_keys(df.columns, spec))
+    return df.select(*map(quoted, resolve_keys(df.columns, spec)))

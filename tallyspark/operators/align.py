@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import quoted
 from tallyspark.operators.ordinal import global_ordinal, key_ordinal
 from tallyspark.operators.schema import SchemaPairing, cast_for_compare, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
@@ -53,8 +54,8 @@ def _side_rows(df: DataFrame, side: int, keys: list[str], pairing: SchemaPairing
     typed = {}
     for p in pairing.pairs:
         src = p.left_type if side == LEFT else p.right_type
-        typed[p.name] = cast_for_compare(F.col(p.name), src, p.compare_type).alias(p.name)
-    others = [typed[p.name] for p in pairing.pairs if p.name not in keys] + [F.col(e) for e in extra]
+        typed[p.name] = cast_for_compare(F.col(quoted(p.name)), src, p.compare_type).alias(p.name)
+    others = [typed[p.name] for p in pairing.pairs if p.name not in keys] + [F.col(quoted(e)) for e in extra]
     return df.select(
         *[typed[k] for k in keys],
         F.lit(side).alias("_side"),
@@ -64,23 +65,23 @@ def _side_rows(df: DataFrame, side: int, keys: list[str], pairing: SchemaPairing
 
 def _order_within_key(pairing: SchemaPairing, keys: list[str], order_fields: list[str] | None) -> list[Column]:
     names = order_fields if order_fields else [p.name for p in pairing.pairs if p.name not in keys]
-    return [F.col(f"_row.{n}").asc_nulls_first() for n in names]
+    return [F.col("_row")[n].asc_nulls_first() for n in names]
 
 
 def _pair_up(numbered: DataFrame, keys: list[str]) -> DataFrame:
-    return numbered.groupBy(*keys, "occurrence").agg(
+    return numbered.groupBy(*map(quoted, keys), "occurrence").agg(
         F.first(F.when(F.col("_side") == LEFT, F.col("_row")), ignorenulls=True).alias("_l"),
         F.first(F.when(F.col("_side") == RIGHT, F.col("_row")), ignorenulls=True).alias("_r"),
     )
 
 
 def _null_safe(a: str, b: str, keys: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys])
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{quoted(k)}").eqNullSafe(F.col(f"{b}.{quoted(k)}")) for k in keys])
 
 
 def _cold_pairs(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    w = Window.partitionBy(*keys, "_side").orderBy(*order)
-    numbered = rows.repartition(*keys).withColumn("occurrence", F.row_number().over(w))
+    w = Window.partitionBy(*map(quoted, keys), "_side").orderBy(*order)
+    numbered = rows.repartition(*map(quoted, keys)).withColumn("occurrence", F.row_number().over(w))
     return _pair_up(numbered, keys)
 
 
@@ -88,19 +89,19 @@ def _hot_pairs(rows: DataFrame, hot_keys: DataFrame, keys: list[str], order: lis
                broadcast_ok: bool) -> DataFrame:
     # Start of each (key, side) block in the global sort order, from the
     # per-key counts (one row per hot key and side).
-    counts = rows.groupBy(*keys, "_side").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys], "_side").rowsBetween(
+    counts = rows.groupBy(*map(quoted, keys), "_side").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(*[F.col(quoted(k)).asc_nulls_first() for k in keys], "_side").rowsBetween(
         Window.unboundedPreceding, -1
     )
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).drop("_n")
     ordered = global_ordinal(
-        rows, [*[F.col(k).asc_nulls_first() for k in keys], F.col("_side"), *order], "_pos"
+        rows, [*[F.col(quoted(k)).asc_nulls_first() for k in keys], F.col("_side"), *order], "_pos"
     )
     lookup = F.broadcast(starts) if broadcast_ok else starts
     cond = _null_safe("o", "s", keys) & (F.col("o._side") == F.col("s._side"))
     numbered = (
         ordered.alias("o").join(lookup.alias("s"), cond)
-        .select(*[F.col(f"o.{k}") for k in keys], F.col("o._side"), F.col("o._row"),
+        .select(*[F.col(f"o.{quoted(k)}") for k in keys], F.col("o._side"), F.col("o._row"),
                 (F.col("o._pos") - F.col("s._start") + 1).cast("int").alias("occurrence"))
     )
     return _pair_up(numbered, keys)
@@ -126,8 +127,8 @@ def align_by_key(left: DataFrame, right: DataFrame, keys: list[str],
     order = _order_within_key(pairing, keys, order_fields)
 
     hot = (
-        both.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(options.hot_key_rows)).select(*keys)
+        both.groupBy(*map(quoted, keys)).agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(options.hot_key_rows)).select(*map(quoted, keys))
     )
     n_hot = hot.count()
     if n_hot == 0:
@@ -147,7 +148,7 @@ def align_by_key(left: DataFrame, right: DataFrame, keys: list[str],
 def presence(alignment: KeyAlignment) -> DataFrame:
     """One row per pair or lone row: key, occurrence, in_left, in_right."""
     return alignment.paired.select(
-        *alignment.keys, "occurrence",
+        *map(quoted, alignment.keys), "occurrence",
         F.col("_l").isNotNull().alias("in_left"), F.col("_r").isNotNull().alias("in_right"),
     )
 
@@ -162,10 +163,10 @@ def number_by_position(df: DataFrame, keys: list[str], pairing: SchemaPairing, s
     typed = []
     for p in pairing.pairs:
         src = p.left_type if side == LEFT else p.right_type
-        typed.append(cast_for_compare(F.col(p.name), src, p.compare_type).alias(p.name))
+        typed.append(cast_for_compare(F.col(quoted(p.name)), src, p.compare_type).alias(p.name))
     cast = df.select(*typed)
-    order = [F.col(k).asc_nulls_first() for k in keys] + [
-        F.col(p.name).asc_nulls_first() for p in pairing.pairs if p.name not in keys
+    order = [F.col(quoted(k)).asc_nulls_first() for k in keys] + [
+        F.col(quoted(p.name)).asc_nulls_first() for p in pairing.pairs if p.name not in keys
     ]
     return global_ordinal(cast, order, name)
 
@@ -180,9 +181,9 @@ def align_by_position(left: DataFrame, right: DataFrame, keys: list[str],
     pairing = pairing or pair_by_name(left.schema, right.schema)
     names = pairing.names
     lo = number_by_position(left, keys, pairing, LEFT).select(
-        "row_index", F.struct(*names).alias("_l"))
+        "row_index", F.struct(*map(quoted, names)).alias("_l"))
     ro = number_by_position(right, keys, pairing, RIGHT).select(
-        "row_index", F.struct(*names).alias("_r"))
+        "row_index", F.struct(*map(quoted, names)).alias("_r"))
     return lo.join(ro, "row_index")
 
 
@@ -190,5 +191,5 @@ def keys_by_position(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
     """The keys that :func:`align_by_position` puts together: row_index, ``_l`` and ``_r`` structs of the key columns."""
     sides = []
     for df, name in ((left, "_l"), (right, "_r")):
-        sides.append(key_ordinal(df, keys).select("row_index", F.struct(*keys).alias(name)))
+        sides.append(key_ordinal(df, keys).select("row_index", F.struct(*map(quoted, keys)).alias(name)))
     return sides[0].join(sides[1], "row_index")

@@ -29,7 +29,7 @@ def cell_array(pairs: list[ColumnPair], options: CompareOptions, left: str = "_l
     """Array of (column_name, left_value, right_value) structs for a row pair, null where the cells do not differ."""
     items = []
     for p in pairs:
-        l, r = F.col(f"{left}.{p.name}"), F.col(f"{right}.{p.name}")
+        l, r = F.col(left)[p.name], F.col(right)[p.name]
         rule = rule_of(p) if rule_of else None
         items.append(F.when(
             differs(p, l, r, options, rule),

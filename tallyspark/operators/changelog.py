@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import quoted
 from tallyspark.operators.cells import differs
 from tallyspark.operators.schema import ColumnPair, cast_for_compare, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
@@ -17,7 +18,7 @@ DELETE = "DELETE"
 
 def _rows(df: DataFrame, source: str, keys: list[str], pairs: list[ColumnPair], seq: Column, op: Column) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
-    cells = {p.name: cast_for_compare(F.col(p.name), types[p.name], p.compare_type).alias(p.name) for p in pairs}
+    cells = {p.name: cast_for_compare(F.col(quoted(p.name)), types[p.name], p.compare_type).alias(p.name) for p in pairs}
     return df.select(
         *[cells[k] for k in keys], F.lit(source).alias("_source"), seq.alias("_seq"), op.alias("_op"),
         F.struct(F.lit(True).alias("_there"), *[c for name, c in cells.items() if name not in keys]).alias("_row"))
@@ -45,17 +46,17 @@ def audit_change_log(old: DataFrame, log: DataFrame, new: DataFrame, keys: list[
         _rows(new, NEW, keys, pairs, none.cast("decimal(38,0)"), none.cast("string")),
     ])
     is_old, is_new = F.col("_source") == OLD, F.col("_source") == NEW
-    by_key = rows.groupBy(*keys).agg(
+    by_key = rows.groupBy(*map(quoted, keys)).agg(
         F.first(F.when(is_old, F.col("_row")), ignorenulls=True).alias("_old"),
         F.first(F.when(is_new, F.col("_row")), ignorenulls=True).alias("_new"),
         F.max_by(F.struct("_op", "_row"), "_seq").alias("_last"),
         F.greatest(F.count_if(is_old), F.count_if(is_new)).alias("_copies"),
     )
-    repeated = F.raise_error(F.concat(F.lit("more than one row with key "), F.to_json(F.struct(*keys)))).cast("boolean")
+    repeated = F.raise_error(F.concat(F.lit("more than one row with key "), F.to_json(F.struct(*map(quoted, keys))))).cast("boolean")
     expected = F.when(F.col("_last").isNull(), F.col("_old")).when(
         F.col("_last._op").eqNullSafe(DELETE), F.lit(None)).otherwise(F.col("_last._row"))
     sides = by_key.where(F.when(F.col("_copies") > 1, repeated).otherwise(F.lit(True))).select(
-        *keys, F.col("_last._op").alias("last_op"), expected.alias("_l"), F.col("_new").alias("_r"))
+        *map(quoted, keys), F.col("_last._op").alias("last_op"), expected.alias("_l"), F.col("_new").alias("_r"))
 
     compared = sorted((p for p in pairs if p.name not in keys), key=lambda p: p.name)
     changed = F.array_compact(F.array(F.lit(None).cast("string"), *[
@@ -69,5 +70,5 @@ def audit_change_log(old: DataFrame, log: DataFrame, new: DataFrame, keys: list[
     return (
         sides.withColumn("changed_columns", F.when(both, changed))
         .withColumn("problem", problem).where(F.col("problem").isNotNull())
-        .select(*keys, "problem", "last_op", "changed_columns")
+        .select(*map(quoted, keys), "problem", "last_op", "changed_columns")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.keys import quoted
 from tallyspark.operators.cells import cell_array, differs, explode_cells
 from tallyspark.operators.align import KeyAlignment
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
@@ -26,14 +27,15 @@ class Comparison:
         self.alignment = alignment
         self.options = options
         self.keys = alignment.keys
+        self.key_columns = [quoted(k) for k in alignment.keys]
         self.compared = alignment.compared
 
     # -- cell expressions -------------------------------------------------
     def left(self, name: str) -> Column:
-        return F.col(f"_l.{name}")
+        return F.col("_l")[name]
 
     def right(self, name: str) -> Column:
-        return F.col(f"_r.{name}")
+        return F.col("_r")[name]
 
     def differs(self, name: str) -> Column:
         pair = next(p for p in self.compared if p.name == name)
@@ -64,7 +66,7 @@ class Comparison:
         return (
             self.both().withColumn("changed_columns", self._changed_names())
             .where(F.size("changed_columns") > 0)
-            .select(*self.keys, "occurrence", "changed_columns",
+            .select(*self.key_columns, "occurrence", "changed_columns",
                     F.size("changed_columns").cast("int").alias("changed_count"))
         )
 
@@ -81,8 +83,8 @@ class Comparison:
     def cells(self, extra: dict[str, Column] | None = None) -> DataFrame:
         """One row per differing cell: key, occurrence, any ``extra`` columns, column_name, left_value, right_value."""
         extra = extra or {}
-        kept = [*self.keys, F.col("occurrence").cast("int").alias("occurrence"), *[c.alias(n) for n, c in extra.items()]]
-        return explode_cells(self.both(), kept, self.cell_structs()).select(*self.keys, "occurrence", *extra, "_c.*")
+        kept = [*self.key_columns, F.col("occurrence").cast("int").alias("occurrence"), *[c.alias(n) for n, c in extra.items()]]
+        return explode_cells(self.both(), kept, self.cell_structs()).select(*self.key_columns, "occurrence", *map(quoted, extra), "_c.*")
 
     def report_rows(self) -> DataFrame:
         """Every finding in one table: ``kind`` CELL, LEFT_ONLY or RIGHT_ONLY, key, occurrence, cell values.
@@ -94,9 +96,9 @@ class Comparison:
         kind = F.when(l_in & r_in, "CELL").when(l_in, "LEFT_ONLY").otherwise("RIGHT_ONLY").alias("kind")
         none = F.lit(None).cast("string")
         no_cell = F.array(F.struct(none.alias("column_name"), none.alias("left_value"), none.alias("right_value")))
-        kept = [kind, *self.keys, F.col("occurrence").cast("int").alias("occurrence")]
+        kept = [kind, *self.key_columns, F.col("occurrence").cast("int").alias("occurrence")]
         findings = explode_cells(self.paired, kept, F.when(l_in & r_in, self.cell_structs()).otherwise(no_cell))
-        return findings.select("kind", *self.keys, "occurrence", "_c.*")
+        return findings.select("kind", *self.key_columns, "occurrence", "_c.*")
 
     # -- summary ----------------------------------------------------------
     def counts(self) -> DataFrame:

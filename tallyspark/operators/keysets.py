@@ -15,19 +15,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import quoted
+
 
 def all_not_null(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return reduce(lambda a, b: a & b, [F.col(quoted(k)).isNotNull() for k in keys])
 
 
 def any_null(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return reduce(lambda a, b: a | b, [F.col(quoted(k)).isNull() for k in keys])
 
 
 def keys_without_match(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """Key of every row of ``rows`` whose key has no equal key in ``other`` (null never equal)."""
-    candidates = other.select(*keys).where(all_not_null(keys)).dropDuplicates(keys)
-    return rows.select(*keys).join(candidates, keys, "left_anti")
+    candidates = other.select(*map(quoted, keys)).where(all_not_null(keys)).dropDuplicates(keys)
+    return rows.select(*map(quoted, keys)).join(candidates, keys, "left_anti")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], side: str) -> DataFrame:
@@ -38,12 +40,12 @@ def duplicate_keys(df: DataFrame, keys: list[str], side: str) -> DataFrame:
     whole row before the per-key count, so a hot key is pre-aggregated.
     """
     cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = df.groupBy(*map(quoted, cols)).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        per_row.groupBy(*keys)
+        per_row.groupBy(*map(quoted, keys))
         .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
         .where(F.col("copies") > 1)
-        .select(F.lit(side).alias("side"), *keys, "copies", "distinct_rows")
+        .select(F.lit(side).alias("side"), *map(quoted, keys), "copies", "distinct_rows")
     )
 
 
@@ -59,7 +61,7 @@ def null_key_rows(df: DataFrame, group: str, keys: list[str], side: str) -> Data
 
 def key_uniqueness(df: DataFrame, keys: list[str], side: str) -> DataFrame:
     """One row: rows, distinct_keys, duplicate_keys, surplus_rows, null_key_rows, unique."""
-    per_key = df.groupBy(*keys).agg(
+    per_key = df.groupBy(*map(quoted, keys)).agg(
         F.count(F.lit(1)).alias("_n"), F.max(any_null(keys).cast("int")).alias("_null")
     )
     return per_key.agg(

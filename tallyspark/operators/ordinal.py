@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.keys import quoted
 from tallyspark.workspace import reliable, shuffle_partitions
 
 _LOCAL_BITS = 33
@@ -56,5 +57,5 @@ def key_ordinal(df: DataFrame, keys: list[str], name: str = "row_index") -> Data
     Rows with one key are interchangeable here, so only keys are sorted and
     checkpointed, and a random number spreads a key with many rows over all tasks.
     """
-    rows = df.select(*keys, F.rand(17).alias("_tie"))
-    return global_ordinal(rows, [*[F.col(k).asc_nulls_first() for k in keys], F.col("_tie")], name).drop("_tie")
+    rows = df.select(*map(quoted, keys), F.rand(17).alias("_tie"))
+    return global_ordinal(rows, [*[F.col(quoted(k)).asc_nulls_first() for k in keys], F.col("_tie")], name).drop("_tie")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import quoted
 from tallyspark.operators.align import align_by_key, keys_by_position
 from tallyspark.operators.diff import Comparison
 from tallyspark.operators.keysets import keys_without_match
@@ -24,8 +25,8 @@ def compare(left: DataFrame, right: DataFrame, keys: list[str],
 
 def one_sided_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Keys found on one side only, both directions: ``side`` LEFT_ONLY or RIGHT_ONLY and the key columns."""
-    lo = keys_without_match(left, right, keys).select(F.lit("LEFT_ONLY").alias("side"), *keys)
-    ro = keys_without_match(right, left, keys).select(F.lit("RIGHT_ONLY").alias("side"), *keys)
+    lo = keys_without_match(left, right, keys).select(F.lit("LEFT_ONLY").alias("side"), *map(quoted, keys))
+    ro = keys_without_match(right, left, keys).select(F.lit("RIGHT_ONLY").alias("side"), *map(quoted, keys))
     return lo.unionByName(ro)
 
 
@@ -37,12 +38,12 @@ def misaligned_positions(left: DataFrame, right: DataFrame, keys: list[str]) ->
     pos = keys_by_position(left, right, keys)
     same = None
     for k in keys:
-        eq = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        eq = F.col("_l")[k].eqNullSafe(F.col("_r")[k])
         same = eq if same is None else same & eq
     return pos.where(~same).select(
         F.col("row_index").cast("bigint"),
-        *[F.col(f"_l.{k}").alias(f"left_{k}") for k in keys],
-        *[F.col(f"_r.{k}").alias(f"right_{k}") for k in keys],
+        *[F.col("_l")[k].alias(f"left_{k}") for k in keys],
+        *[F.col("_r")[k].alias(f"right_{k}") for k in keys],
     )
 
 
@@ -63,8 +64,8 @@ def write_comparison(cmp: Comparison, out_root: str, dataset: str, mode: str = "
         paths = {name: path_join(out_root, f"{dataset}/{name}") for name in ("mismatches", "left_only", "right_only", "summary")}
         occ = F.col("occurrence").cast("int").alias("occurrence")
         write_parquet(kept.cells(), paths["mismatches"], mode)
-        write_parquet(kept.left_only().select(*cmp.keys, occ), paths["left_only"], mode)
-        write_parquet(kept.right_only().select(*cmp.keys, occ), paths["right_only"], mode)
+        write_parquet(kept.left_only().select(*cmp.key_columns, occ), paths["left_only"], mode)
+        write_parquet(kept.right_only().select(*cmp.key_columns, occ), paths["right_only"], mode)
         write_parquet(kept.summary(dataset), paths["summary"], mode)
     finally:
         flagged.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.keys import quoted
 from tallyspark.operators.schema import ColumnPair, cast_for_compare
 from tallyspark.sinks.reports import write_parquet
 
@@ -49,7 +50,7 @@ def exact_text(c: Column, dtype: T.DataType) -> Column:
 def write_fingerprints(rows: DataFrame, keys: list[str], columns: list[ColumnPair], path: str) -> None:
     """Write one site's table: the key and a 32-byte SHA-256 ``fingerprint`` of the other ``columns`` of every row."""
     types = {f.name: f.dataType for f in rows.schema.fields}
-    cells = {p.name: (cast_for_compare(F.col(p.name), types[p.name], p.compare_type), p.compare_type) for p in columns}
+    cells = {p.name: (cast_for_compare(F.col(quoted(p.name)), types[p.name], p.compare_type), p.compare_type) for p in columns}
     others = [exact_text(*cells[name]) for name in sorted(cells) if name not in keys]
     fingerprint = F.unhex(F.sha2(F.concat(F.lit(""), *others), 256))
     write_parquet(rows.select(*[cells[k][0].alias(k) for k in keys], fingerprint.alias(FINGERPRINT)), path)
@@ -63,11 +64,11 @@ def differing_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
     Columns: the key, left_rows, right_rows, left_unmatched, right_unmatched.
     """
-    sides = [df.select(*keys, FINGERPRINT, F.lit(side).alias("_side")) for df, side in ((left, "l"), (right, "r"))]
-    same = sides[0].unionByName(sides[1]).groupBy(*keys, FINGERPRINT).agg(
+    sides = [df.select(*map(quoted, keys), FINGERPRINT, F.lit(side).alias("_side")) for df, side in ((left, "l"), (right, "r"))]
+    same = sides[0].unionByName(sides[1]).groupBy(*map(quoted, keys), FINGERPRINT).agg(
         F.count_if(F.col("_side") == "l").alias("_l"), F.count_if(F.col("_side") == "r").alias("_r"))
     zero = F.lit(0).cast("bigint")
-    return same.groupBy(*keys).agg(
+    return same.groupBy(*map(quoted, keys)).agg(
         F.sum("_l").alias("left_rows"), F.sum("_r").alias("right_rows"),
         F.sum(F.greatest(F.col("_l") - F.col("_r"), zero)).alias("left_unmatched"),
         F.sum(F.greatest(F.col("_r") - F.col("_l"), zero)).alias("right_unmatched"),
