@@ -1,98 +1,118 @@
-"""Pairing rows of two versions that share no reliable key.
-
-Rows are paired in rounds by the largest number of equal cells first:
-
-1. rows equal in every compared column pair with each other (k-th copy
-   with k-th copy);
-2. then, for each column ``c`` in turn, remaining rows equal in every
-   column but ``c`` pair up, ranked by ``c`` within their block, so a row
-   whose only change is one cell finds its partner.
-
-Every round is a key alignment on a column set: rows are hash-partitioned
-on the block's values and ranked inside it, so no pair of rows is ever
-enumerated, and hot blocks take the range-partitioned path.  Rows still
-unpaired after the last round differ in two or more cells from every
-candidate and are reported as one-sided.  Row ids are assigned once and
-checkpointed so that the rounds agree on them.
+"""Pairing rows of two versions that share no reliable key, by the number of cells that agree.
+
+Rows look for partners in blocks of rows that agree in some columns:
+
+1. in all columns;
+2. in all columns but one;
+3. in one of three, then five, nine, … groups of columns.  Rows that differ in two cells
+   agree in one of any three groups, and so on up to half of the cells.
+
+In each block the k-th row of one side meets the k-th of the other, so pairs within a
+block are never enumerated, and hot blocks take the range-partitioned path of key
+alignment.  Two rows pair if each is the best that the other met; the rest of
+the block then meets anew, until no pair is left to make.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.keys import quoted
 from tallyspark.functions.render import render
+from tallyspark.functions.rules import NOCASE, NULL_TOKEN
 from tallyspark.operators.align import align_by_key
-from tallyspark.operators.cells import differs
-from tallyspark.operators.schema import ColumnPair, SchemaPairing, cast_for_compare, pair_by_name
+from tallyspark.operators.cells import cell_array, explode_cells
+from tallyspark.operators.schema import ColumnPair, cast_for_compare, pair_by_name
 from tallyspark.options import DEFAULT_OPTIONS, CompareOptions
 from tallyspark.workspace import reliable
 
-RID = "_rid"
-ORDER = "_order"
+ID, ROW, CELLS, BLOCK = "_id", "_row", "_cells", "_block"
+
+
+def _cell_hash(c: Column, pair: ColumnPair, options: CompareOptions) -> Column:
+    text = F.lower(render(c, pair.compare_type, options.scale))
+    if pair.rule == NOCASE and options.null_token:
+        text = F.coalesce(text, F.lit(NULL_TOKEN.lower()))
+    return F.xxhash64(text)
+
 
+def _prepared(df: DataFrame, pairs: list[ColumnPair], options: CompareOptions) -> DataFrame:
+    """Rows with an id and a hash of each cell's report text; stored, so that ids stay the same."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = [cast_for_compare(F.col(quoted(p.name)), types[p.name], p.compare_type) for p in pairs]
+    return reliable(df.select(
+        F.monotonically_increasing_id().alias(ID),
+        F.struct(*[c.alias(p.name) for c, p in zip(cells, pairs)]).alias(ROW),
+        F.array(*[_cell_hash(c, p, options) for c, p in zip(cells, pairs)]).alias(CELLS)))
 
-def _prepared(df: DataFrame, pairs: list[ColumnPair], left: bool) -> DataFrame:
-    cols = [cast_for_compare(F.col(p.name), p.left_type if left else p.right_type, p.compare_type).alias(p.name)
-            for p in pairs]
-    return reliable(df.select(*cols).withColumn(RID, F.monotonically_increasing_id()))
+
+def _block_families(columns: int) -> list[list[list[int]]]:
+    """For each step, the sets of columns whose values make a block."""
+    every = list(range(columns))
+    families = [[every], [[c for c in every if c != free] for free in every]]
+    groups = 3
+    while groups // 2 < columns / 2 and groups <= columns:
+        families.append([every[g::groups] for g in range(groups)])
+        groups = 2 * groups - 1
+    return families
+
+
+def _best_pairs(left: DataFrame, right: DataFrame, blocks: list[list[int]], columns: int, options: CompareOptions) -> DataFrame:
+    """Pairs of ids, each the best that the other met in a block; they agree in more than half of the cells."""
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        names = [F.xxhash64(F.lit(n), *[F.col(CELLS)[c] for c in block]) for n, block in enumerate(blocks)]
+        return rows.select(F.explode(F.array(*names)).alias(BLOCK), CELLS, ID)
+
+    met = align_by_key(in_blocks(left), in_blocks(right), [BLOCK], options).paired.where("_l is not null and _r is not null")
+    agree = reduce(Column.__add__, [(F.col("_l")[CELLS][c] == F.col("_r")[CELLS][c]).cast("int") for c in range(columns)])
+    met = reliable(met.select(F.col("_l")[ID].alias("l"), F.col("_r")[ID].alias("r"), agree.alias("agree"))
+                   .where(F.col("agree") * 2 > columns))
+    of_left = met.groupBy("l").agg(F.max(F.struct("agree", (-F.col("r")).alias("r"))).alias("b")).select("l", (-F.col("b.r")).alias("r"))
+    of_right = met.groupBy("r").agg(F.max(F.struct("agree", (-F.col("l")).alias("l"))).alias("b")).select((-F.col("b.l")).alias("l"), "r")
+    return reliable(of_left.join(of_right, ["l", "r"]))
 
 
 def fuzzy_pairs(left: DataFrame, right: DataFrame, label: list[str],
                 options: CompareOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Findings of a keyless comparison.
 
+    Rows that agree in more than half of their cells may pair.  In a block of many rows that
+    agree in little else, a row may miss its best partner; it then takes another or stays alone.
+
     Columns: kind (CELL, LEFT_ONLY, RIGHT_ONLY), the ``label`` columns of
     the left and right row (``left_<c>``, ``right_<c>``), column_name,
     left_value and right_value.  Pairs that match under the rules give no
     row.
     """
     pairs = pair_by_name(left.schema, right.schema).pairs
-    names = [p.name for p in pairs]
-    by_name = {p.name: p for p in pairs}
-    rem_l, rem_r = _prepared(left, pairs, True), _prepared(right, pairs, False)
-    l_all, r_all = rem_l, rem_r
-    findings = []
-    for free in [None] + names:
-        block = [n for n in names if n != free]
-        compared = [by_name[free]] if free else []
-        pairing = SchemaPairing([by_name[n] for n in block] + compared, [], [])
-        # Copies inside a block rank by the free column's value, then by row id.
-        extra = ([F.col(free).alias(ORDER)] if free else []) + [F.col(RID)]
-        order_fields = ([ORDER] if free else []) + [RID]
-        sel = [*block, *([free] if free else []), *extra]
-        a = align_by_key(rem_l.select(*sel), rem_r.select(*sel), block, options,
-                         pairing=pairing, order_fields=order_fields)
-        matched = a.paired.where(F.col("_l").isNotNull() & F.col("_r").isNotNull()).select(
-            F.col(f"_l.{RID}").alias("_lid"), F.col(f"_r.{RID}").alias("_rid_r"),
-            *([F.col(f"_l.{free}").alias("_lv"), F.col(f"_r.{free}").alias("_rv")] if free else []))
-        matched = reliable(matched)
-        if free:
-            p = by_name[free]
-            d = differs(p, F.col("_lv"), F.col("_rv"), options)
-            findings.append(matched.where(d).select(
-                "_lid", "_rid_r", F.lit(free).alias("column_name"),
-                render(F.col("_lv"), p.compare_type, options.scale).alias("left_value"),
-                render(F.col("_rv"), p.compare_type, options.scale).alias("right_value")))
-        rem_l = rem_l.join(matched.select(F.col("_lid").alias(RID)), RID, "left_anti")
-        rem_r = rem_r.join(matched.select(F.col("_rid_r").alias(RID)), RID, "left_anti")
-        rem_l, rem_r = reliable(rem_l), reliable(rem_r)
-    lab_l = l_all.select(F.col(RID).alias("_lid"), *[F.col(c).alias(f"left_{c}") for c in label])
-    lab_r = r_all.select(F.col(RID).alias("_rid_r"), *[F.col(c).alias(f"right_{c}") for c in label])
-    none = F.lit(None).cast("string")
-    out = None
-    for f in findings:
-        rows = (f.join(lab_l, "_lid").join(lab_r, "_rid_r")
-                .select(F.lit("CELL").alias("kind"), *[f"left_{c}" for c in label], *[f"right_{c}" for c in label],
-                        "column_name", "left_value", "right_value"))
-        out = rows if out is None else out.unionByName(rows)
-    lo = rem_l.select(F.lit("LEFT_ONLY").alias("kind"), *[F.col(c).alias(f"left_{c}") for c in label],
-                      *[F.lit(None).cast(by_name[c].compare_type).alias(f"right_{c}") for c in label],
-                      none.alias("column_name"), none.alias("left_value"), none.alias("right_value"))
-    ro = rem_r.select(F.lit("RIGHT_ONLY").alias("kind"),
-                      *[F.lit(None).cast(by_name[c].compare_type).alias(f"left_{c}") for c in label],
-                      *[F.col(c).alias(f"right_{c}") for c in label],
-                      none.alias("column_name"), none.alias("left_value"), none.alias("right_value"))
-    out = lo if out is None else out.unionByName(lo)
-    return out.unionByName(ro)
+    ours, theirs = _prepared(left, pairs, options), _prepared(right, pairs, options)
+    alone_l, alone_r, found = ours.select(ID, CELLS), theirs.select(ID, CELLS), []
+    for blocks in _block_families(len(pairs)):
+        while True:
+            matched = _best_pairs(alone_l, alone_r, blocks, len(pairs), options)
+            if matched.isEmpty():
+                break
+            found.append(matched)
+            alone_l = reliable(alone_l.join(matched.select(F.col("l").alias(ID)), ID, "left_anti"))
+            alone_r = reliable(alone_r.join(matched.select(F.col("r").alias(ID)), ID, "left_anti"))
+            if len(blocks) == 1:
+                break  # equal rows have met all their partners
 
+    l_rows, r_rows = ours.select(F.col(ID).alias("l"), F.col(ROW).alias("_l")), theirs.select(F.col(ID).alias("r"), F.col(ROW).alias("_r"))
+    labels = [F.col(side)[c].alias(f"{name}_{c}") for side, name in (("_l", "left"), ("_r", "right")) for c in label]
+    no_row_l, no_row_r = F.lit(None).cast(l_rows.schema["_l"].dataType), F.lit(None).cast(r_rows.schema["_r"].dataType)
+    none = F.lit(None).cast("string")
+    values = [none.alias(c) for c in ("column_name", "left_value", "right_value")]
+    lone = [
+        l_rows.join(alone_l.select(F.col(ID).alias("l")), "l", "left_semi").withColumn("_r", no_row_r).select(F.lit("LEFT_ONLY").alias("kind"), *labels, *values),
+        r_rows.join(alone_r.select(F.col(ID).alias("r")), "r", "left_semi").withColumn("_l", no_row_l).select(F.lit("RIGHT_ONLY").alias("kind"), *labels, *values),
+    ]
+    if not found:
+        return lone[0].unionByName(lone[1])
+    paired = reduce(DataFrame.unionByName, found).join(l_rows, "l").join(r_rows, "r")
+    cells = explode_cells(paired, [F.lit("CELL").alias("kind"), *labels], cell_array(pairs, options))
+    shown = [quoted(f"{name}_{c}") for name in ("left", "right") for c in label]
+    return cells.select("kind", *shown, "_c.*").unionByName(lone[0]).unionByName(lone[1])

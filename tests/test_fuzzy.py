@@ -22,3 +22,16 @@ def test_keyless_pairing(spark):
         ("LEFT_ONLY", 4, None, None, None, None): 1,
         ("RIGHT_ONLY", None, 9, None, None, None): 1,
     })
+
+
+def test_rows_with_several_changed_cells_pair(spark):
+    columns = "a int, b int, c int, d int, e int, f int, g int"
+    left = [tuple(100 * i + c for c in range(7)) for i in range(40)] + [(1, 1, 1, 1, 1, 1, 1)]
+    right = []
+    for i, row in enumerate(left[:40]):
+        changed = {(i + 2 * n) % 7 for n in range(i % 5)}  # none to four of seven cells
+        right.append(tuple(-v - 1 if c in changed else v for c, v in enumerate(row)))
+    rows = fuzzy_pairs(spark.createDataFrame(left, columns), spark.createDataFrame(right[::-1], columns), ["a", "g"]).collect()
+    kinds = Counter(r.kind for r in rows)
+    assert kinds == {"CELL": 8 * (1 + 2 + 3), "LEFT_ONLY": 9, "RIGHT_ONLY": 8}
+    assert all(int(r.right_value) == -int(r.left_value) - 1 for r in rows if r.kind == "CELL")
