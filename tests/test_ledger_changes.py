@@ -47,3 +47,28 @@ def test_sample_of_a_table_against_itself_has_no_change(spark):
 def test_tolerance_finer_than_the_scale(spark):
     df = spark.createDataFrame([(1.00, 1.01), (1.00, 1.004)], "l double, r double")
     assert [r[0] for r in df.select(cents_differs(df.l, df.r, 2, 0.005)).collect()] == [True, False]
+
+
+def test_alike_rows_settle_most_column_sets(spark):
+    names = [f"c{i:02}" for i in range(24)]
+    table = spark.createDataFrame([(i % 2, i // 2, *[7] * 22) for i in range(20)], names)
+    spark.sparkContext.setJobGroup("key-search", "key search over 2,324 column sets")
+    try:
+        assert candidate_keys(table, table, names) == [("c00", "c01")]
+    finally:
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("key-search")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 100
+
+
+def test_a_null_counts_at_its_own_place(spark):
+    table = spark.createDataFrame([(None, 1), (1, None), (1, 1), (None, None)], "a int, b int")
+    assert candidate_keys(table, table, ["a", "b"]) == [("a", "b")]
+
+
+def test_key_search_by_shares_ends_with_all_rows(spark, monkeypatch):
+    monkeypatch.setattr("tallyspark.operators.candidate_keys.FIRST_ROWS", 10)
+    rows = [(i, i // 2, i % 2, i) for i in range(400)]
+    left = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    right = spark.createDataFrame([*rows[:-1], (398, 199, 1, 399)], left.schema)  # a repeats once, on one side
+    assert candidate_keys(left, right, left.columns) == [("d",), ("a", "c"), ("b", "c")]
