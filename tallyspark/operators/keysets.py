@@ -3,9 +3,9 @@
 The one-sided key reports follow ``NOT EXISTS`` semantics with plain
 equality: a left row is listed when no right row has every key part equal,
 so a null key part never matches and a repeated left key is listed as often
-as it occurs.  The right side is reduced to its distinct non-null keys
-first (a partial aggregation), which shrinks the build side of the anti
-join; adaptive execution splits a skewed left partition.
+as it occurs.  Only keys are moved, and both sides are sorted in parts: the
+keys of a large table look small beside its other columns, but a task that
+held all of them would run out of memory.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import quoted
+from tallyspark.workspace import shuffle_partitions
+
+SPREAD = "_spread"
 
 
 def all_not_null(keys: list[str]) -> Column:
@@ -28,8 +31,12 @@ def any_null(keys: list[str]) -> Column:
 
 def keys_without_match(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """Key of every row of ``rows`` whose key has no equal key in ``other`` (null never equal)."""
-    candidates = other.select(*map(quoted, keys)).where(all_not_null(keys)).dropDuplicates(keys)
-    return rows.select(*map(quoted, keys)).join(candidates, keys, "left_anti")
+    # Rows with a null key part never match, so a random number spreads them over all tasks.
+    spread = F.when(any_null(keys), F.rand(17)).otherwise(F.lit(0.0)).alias(SPREAD)
+    theirs = other.select(*map(quoted, keys), F.lit(0.0).alias(SPREAD)).where(all_not_null(keys))
+    found = rows.select(*map(quoted, keys), spread).join(theirs.hint("merge"), [*keys, SPREAD], "left_anti")
+    # Moving the few keys found gives the join a stage of its own, with as many tasks as its size asks for.
+    return found.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, keys), SPREAD).drop(SPREAD)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], side: str) -> DataFrame:
