@@ -3,6 +3,7 @@
 from collections import Counter
 
 from tallyspark.operators.keysets import keys_without_match
+from tallyspark.plans.compat import compare_count_gated
 
 
 def plan_of(df):
@@ -20,3 +21,10 @@ def test_one_sided_keys_are_joined_in_parts(spark):
 def test_null_parts_never_match(spark):
     left = spark.createDataFrame([(1, 1), (1, None), (1, None), (None, None)], "k int, n int")
     assert Counter(map(tuple, keys_without_match(left, left, ["k", "n"]).collect())) == {(1, None): 2, (None, None): 1}
+
+
+def test_unequal_counts_are_compared_in_parts(spark):
+    left, right = spark.range(1, 9).toDF("k"), spark.range(3, 9).toDF("k")
+    found = compare_count_gated(left, right, ["k"])
+    assert sorted((r.kind, r.k) for r in found.collect()) == [("LEFT_ONLY", 1), ("LEFT_ONLY", 2)]
+    assert "Broadcast" not in plan_of(found)
