@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import quoted
-from tallyspark.workspace import shuffle_partitions
+from tallyspark.workspace import partitions_for
 
 SPREAD = "_spread"
 
@@ -29,14 +29,17 @@ def any_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(quoted(k)).isNull() for k in keys])
 
 
-def keys_without_match(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Key of every row of ``rows`` whose key has no equal key in ``other`` (null never equal)."""
-    # Rows with a null key part never match, so a random number spreads them over all tasks.
-    spread = F.when(any_null(keys), F.rand(17)).otherwise(F.lit(0.0)).alias(SPREAD)
-    theirs = other.select(*map(quoted, keys), F.lit(0.0).alias(SPREAD)).where(all_not_null(keys))
-    found = rows.select(*map(quoted, keys), spread).join(theirs.hint("merge"), [*keys, SPREAD], "left_anti")
-    # Moving the few keys found gives the join a stage of its own, with as many tasks as its size asks for.
-    return found.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, keys), SPREAD).drop(SPREAD)
+def keys_without_match(rows: DataFrame, other: DataFrame, keys: list[str], size: int | None = None) -> DataFrame:
+    """Key of every row of ``rows`` whose key has no equal key in ``other`` (null never equal).
+
+    ``size`` is the number of rows of both together, if the caller knows it.
+    """
+    parts = partitions_for(rows.sparkSession, rows.count() + other.count() if size is None else size)
+    # Rows with a null key part never match, so a random number spreads them over all tasks; that of all others is 0.
+    spread = (F.rand(17) * any_null(keys).cast("int") * (1 << 30)).cast("int").alias(SPREAD)
+    # Spark deals the rows into as many parts as the other keys.
+    theirs = other.where(all_not_null(keys)).select(*map(quoted, keys), spread).repartition(parts, *map(quoted, keys), SPREAD)
+    return rows.select(*map(quoted, keys), spread).join(theirs.hint("merge"), [*keys, SPREAD], "left_anti").drop(SPREAD)
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], side: str) -> DataFrame:

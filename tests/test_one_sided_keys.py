@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from tallyspark import workspace
 from tallyspark.operators.keysets import keys_without_match
 from tallyspark.plans.compat import compare_count_gated
 
@@ -28,3 +29,11 @@ def test_unequal_counts_are_compared_in_parts(spark):
     found = compare_count_gated(left, right, ["k"])
     assert sorted((r.kind, r.k) for r in found.collect()) == [("LEFT_ONLY", 1), ("LEFT_ONLY", 2)]
     assert "Broadcast" not in plan_of(found)
+
+
+def test_more_keys_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    found = keys_without_match(spark.range(2000), spark.range(10, 2000), ["id"])
+    assert found.rdd.getNumPartitions() == 40
+    assert plan_of(keys_without_match(spark.range(2000), spark.range(10, 2000), ["id"])).count("Exchange") == 2  # each side moves once
+    assert sorted(r.id for r in found.collect()) == list(range(10))
