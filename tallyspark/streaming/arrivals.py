@@ -45,7 +45,8 @@ def _stage(batch: DataFrame, state: str, batch_id: int) -> None:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each partition's rows go to a few tasks, so that many tasks don't each write a small file to it.
+    (df.hint("rebalance", *map(F.col, partitions)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 

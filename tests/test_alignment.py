@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tallyspark import CompareOptions, compare
+from tallyspark import CompareOptions, compare, workspace
 from tallyspark.jobs import ledger
 from tallyspark.operators.align import align_by_key, presence
 from tallyspark.operators.ordinal import global_ordinal
@@ -110,3 +110,11 @@ def test_positional_shift(spark):
     from tallyspark import misaligned_positions
     rows = misaligned_positions(l, r, ["k"]).collect()
     assert [(x.row_index, x.left_k, x.right_k) for x in rows] == [(1, 1, 2)]
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).withColumn("v", F.col("id"))
+    paired = align_by_key(rows, rows, ["id"]).paired
+    assert paired.rdd.getNumPartitions() == 41
+    assert paired.where("_l is not null and _r is not null").count() == 2000
