@@ -73,8 +73,11 @@ class Texts:
         return len(self.bounds) - 1
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 20) -> Iterator[Texts]:
-    """Cut a string column into runs of whole documents of about ``max_bytes``; nulls count as empty."""
+def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = 1 << 18) -> Iterator[Texts]:
+    """Cut a string column into runs of whole documents of about ``max_bytes``; nulls count as empty.
+
+    Work on a run takes dozens of times its bytes, so short runs keep a Python worker small.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
